@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shopstream.config import DEFAULT_REPORT_DATE, new_run_dir, parse_date
 from shopstream.operators import collector, dau, logs
-from shopstream.schemas import DAU_COLUMNS, DAU_TABLE, STARTUP_FIELDS
+from shopstream.schemas import DAU_COLUMNS, DAU_LEDGER, DAU_TABLE, STARTUP_FIELDS
 from shopstream.sinks.tables import (
     append_new_keys,
     compact_partition,
@@ -63,7 +63,7 @@ QUALIFY row_number() OVER (PARTITION BY log_date, mid ORDER BY ts, request_id) =
 
 def read_dau_table(spark: SparkSession, path: str, date: str | None = None) -> DataFrame:
     """Scan the DAU table; with ``date`` only that day's partition is listed and read."""
-    table = read_partitioned(spark, path, DAU_TABLE)
+    table = read_partitioned(spark, path, DAU_LEDGER)
     if date is not None:
         table = table.where(F.col("log_date") == F.lit(parse_date(date)))
     return table.select(*DAU_COLUMNS)
@@ -81,14 +81,19 @@ def build_dau_table(spark: SparkSession, records: DataFrame, path: str, rejects_
         logs.startup_rejects(records).write.mode("overwrite").parquet(rejects_path)
 
 
-def merge_batch(spark: SparkSession, batch_first: DataFrame, path: str) -> int:
-    """Upsert one batch of first startups keyed by ``(log_date, mid)``; present keys stay."""
-    return append_new_keys(spark, batch_first.select(*DAU_COLUMNS), path, DAU_TABLE, dau.DAU_KEY, "log_date")
+def merge_batch(spark: SparkSession, batch_first: DataFrame, path: str, batch_id: int | None = None) -> int:
+    """Upsert one batch of first startups keyed by ``(log_date, mid)``; present keys stay.
+
+    Rows are tagged with ``batch_id`` (null when not given). A repeated batch
+    id appends nothing, since its keys are already present.
+    """
+    rows = batch_first.select(*DAU_COLUMNS, F.lit(batch_id).cast("bigint").alias("batch_id"))
+    return append_new_keys(spark, rows, path, DAU_LEDGER, dau.DAU_KEY, "log_date")
 
 
 def compact_day(spark: SparkSession, path: str, date: str, files: int = 1) -> DataFrame:
     """Rewrite a closed day of the DAU table into ``files`` files with the same rows."""
-    day = compact_partition(spark, path, DAU_TABLE, "log_date", parse_date(date), files)
+    day = compact_partition(spark, path, DAU_LEDGER, "log_date", parse_date(date), files)
     return day.select(*DAU_COLUMNS)
 
 

@@ -148,6 +148,11 @@ DAU_TABLE = T.StructType(
     ]
 )
 
+# The DAU table as the stream writes it: each row also records the micro-batch
+# that added it, so a batch's own rows can be found again (by file statistics)
+# when summaries are refreshed. Batch-built tables leave it null.
+DAU_LEDGER = T.StructType(DAU_TABLE.fields + [T.StructField("batch_id", T.LongType())])
+
 SALE_DETAIL_COLUMNS = [
     "order_detail_id",
     "order_id",
