@@ -16,7 +16,7 @@ from shopstream.sources.tables import read_table
 SALE_WIDE_SQL = """
 WITH lines AS (
     SELECT d.id AS order_detail_id, d.order_id, o.user_id, d.sku_id, d.sku_name, d.order_price, d.sku_num,
-           o.province_id, CAST(o.create_time AS DATE) AS dt
+           o.province_id, CAST(timezone('UTC', o.create_time) AS DATE) AS dt
     FROM order_detail d JOIN order_info o ON o.id = d.order_id
 ), wide AS (
     SELECT l.order_detail_id, l.order_id, l.user_id, l.sku_id, u.gender AS user_gender,
@@ -89,7 +89,7 @@ FROM order_detail d WHERE d.order_id IN (SELECT id FROM order_info)
 GROUP BY d.sku_name"""
 
 USER_SKU_DAILY_SQL = """
-SELECT o.user_id, d.sku_id, CAST(o.create_time AS DATE) AS dt,
+SELECT o.user_id, d.sku_id, CAST(timezone('UTC', o.create_time) AS DATE) AS dt,
        CAST(sum(d.sku_num) AS BIGINT) AS sku_num, count(DISTINCT d.order_id) AS order_count,
        CAST(sum(CAST(d.order_price * d.sku_num AS DECIMAL(18,2))) AS DECIMAL(28,2)) AS order_amount
 FROM order_detail d JOIN order_info o ON o.id = d.order_id
