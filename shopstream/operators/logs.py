@@ -3,14 +3,18 @@
 The topics are landed at least once, so a record can appear twice, identical.
 A record is identified by ``(topic, kafka_partition, kafka_offset)``. Queries
 whose result is a minimum or a distinct count are unaffected by repeats and skip
-the deduplication shuffle; per-record outputs and counts deduplicate.
+the deduplication shuffle; per-record outputs and counts deduplicate. Since
+copies are identical, a whole-row ``distinct`` of the typed columns removes
+them; it plans as a hash aggregation, with no sort.
 
-Parsing happens once per record, map-side, before any shuffle, so only the few
-typed columns travel through an exchange.
+Each record's JSON is parsed once, map-side, before any shuffle, so only the
+few typed columns travel through an exchange.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,35 +23,55 @@ from shopstream.functions.json import json_integer, json_string, parse_object
 from shopstream.functions.time import date_of_ms, hour_of_ms
 from shopstream.schemas import STARTUP_FIELDS
 
-RECORD_KEY = ["topic", "kafka_partition", "kafka_offset"]
 EVENT_FIELDS = ["type", "uid", "os", "appid", "area", "evid"]
 
+Field = tuple[str, Callable[[Column], Column]]
+
 
 def read_topics(records: DataFrame, topics: list[str] | tuple[str, ...] | set[str]) -> DataFrame:
     """Records of the given topics, each ``(topic, kafka_partition, kafka_offset)`` once."""
     wanted = sorted(set(topics))
-    return records.where(F.col("topic").isin(wanted)).dropDuplicates(RECORD_KEY)
+    return records.where(F.col("topic").isin(wanted)).distinct()
 
 
-def _with_parsed(records: DataFrame) -> DataFrame:
-    """Adds the parsed object ``_obj`` and the two required fields ``mid`` and ``ts``."""
-    parsed = records.withColumn("_obj", parse_object(F.col("value")))
-    return parsed.withColumn("mid", json_string(F.col("_obj"), "mid")).withColumn(
-        "ts", json_integer(F.col("_obj"), "ts")
-    )
+def _parse_once(records: DataFrame, carry: list[str], fields: list[Field], keep: Callable[[Column], Column]) -> DataFrame:
+    """Parse each record's JSON once, derive ``fields`` from it, keep the rows ``keep`` accepts.
 
+    ``fields`` pairs an output name with a function of the parsed object. The
+    derived row is built as one struct and filtered inside a one-row
+    generator, so the test reads the already-derived values: a plain ``where``
+    would be pushed by the optimizer below the projection, parsing every
+    record a second time.
+    """
+    parsed = records.select(*carry, parse_object(F.col("value")).alias("_obj"))
+    obj = F.col("_obj")
+    row = F.struct(*[F.col(c) for c in carry], *[fn(obj).alias(name) for name, fn in fields])
+    return parsed.select(F.inline(F.filter(F.array(row), keep)))
 
-def reject_reason() -> Column:
-    """Why a parsed record is not a usable log: not_object, no_mid or no_ts (else null)."""
-    return (
-        F.when(F.col("_obj").isNull(), F.lit("not_object"))
-        .when(F.col("mid").isNull() | (F.col("mid") == ""), F.lit("no_mid"))
-        .when(F.col("ts").isNull(), F.lit("no_ts"))
-    )
 
+def _string(key: str) -> Field:
+    return key, lambda o: json_string(o, key)
 
-def _valid(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("_obj").isNotNull() & (F.col("mid") != "") & F.col("ts").isNotNull())
+
+def _integer(key: str, sql_type: str = "bigint") -> Field:
+    return key, lambda o: json_integer(o, key, sql_type)
+
+
+# Every usable log is a JSON object with a non-empty string mid and an integer ts.
+REQUIRED: list[Field] = [("_is_object", lambda o: o.isNotNull()), _string("mid"), _integer("ts")]
+
+
+def _usable(r: Column) -> Column:
+    return r["_is_object"] & (r["mid"] != "") & r["ts"].isNotNull()
+
+
+def reject_reason(r: Column) -> Column:
+    """Why a record is not a usable log: ``not_object``, ``no_mid`` or ``no_ts`` (else null)."""
+    return (
+        F.when(~r["_is_object"], F.lit("not_object"))
+        .when(r["mid"].isNull() | (r["mid"] == ""), F.lit("no_mid"))
+        .when(r["ts"].isNull(), F.lit("no_ts"))
+    )
 
 
 def startups(
@@ -65,21 +89,18 @@ def startups(
     minimum and distinct-count queries pass ``False`` to skip that shuffle.
     ``extra`` names record columns to carry along (e.g. ``broker_ts``).
     """
-    parsed = _valid(_with_parsed(records.where(F.col("topic") == STARTUP_TOPIC)))
-    obj = F.col("_obj")
-    rows = parsed.select(
-        "kafka_partition",
-        "kafka_offset",
-        *extra,
+    carry = ["kafka_partition", "kafka_offset", *extra]
+    fields = REQUIRED + [_string(f) for f in STARTUP_FIELDS]
+    rows = _parse_once(records.where(F.col("topic") == STARTUP_TOPIC), carry, fields, _usable)
+    rows = rows.select(
+        *carry,
         "mid",
-        *[json_string(obj, f).alias(f) for f in STARTUP_FIELDS],
+        *STARTUP_FIELDS,
         "ts",
         date_of_ms(F.col("ts"), zone).alias("log_date"),
         hour_of_ms(F.col("ts"), zone).alias("log_hour"),
     )
-    if distinct:
-        rows = rows.dropDuplicates(["kafka_partition", "kafka_offset"])
-    return rows
+    return rows.distinct() if distinct else rows
 
 
 def startup_rejects(records: DataFrame) -> DataFrame:
@@ -87,31 +108,29 @@ def startup_rejects(records: DataFrame) -> DataFrame:
 
     Parsed startups and rejects partition the distinct startup records.
     """
-    parsed = _with_parsed(records.where(F.col("topic") == STARTUP_TOPIC))
-    rejected = parsed.select(
-        "kafka_partition", "kafka_offset", "value", reject_reason().alias("reason")
-    ).where(F.col("reason").isNotNull())
-    return rejected.dropDuplicates(["kafka_partition", "kafka_offset"])
+    carry = ["kafka_partition", "kafka_offset", "value"]
+    rows = _parse_once(
+        records.where(F.col("topic") == STARTUP_TOPIC), carry, REQUIRED, lambda r: reject_reason(r).isNotNull()
+    )
+    reason = (
+        F.when(~F.col("_is_object"), F.lit("not_object"))
+        .when(F.col("mid").isNull() | (F.col("mid") == ""), F.lit("no_mid"))
+        .otherwise(F.lit("no_ts"))
+    )
+    return rows.select(*carry, reason.alias("reason")).distinct()
 
 
 def events(records: DataFrame, distinct: bool = True) -> DataFrame:
     """Typed behaviour events of the event topic, whatever their ``type`` field says."""
-    parsed = _valid(_with_parsed(records.where(F.col("topic") == EVENT_TOPIC)))
-    obj = F.col("_obj")
-    rows = parsed.select(
-        "kafka_partition",
-        "kafka_offset",
-        json_string(obj, "type").alias("type"),
-        "mid",
-        *[json_string(obj, f).alias(f) for f in EVENT_FIELDS if f != "type"],
-        json_integer(obj, "pgid", "int").alias("pgid"),
-        json_integer(obj, "npgid", "int").alias("npgid"),
-        json_integer(obj, "itemid", "bigint").alias("itemid"),
-        "ts",
-    )
-    if distinct:
-        rows = rows.dropDuplicates(["kafka_partition", "kafka_offset"])
-    return rows
+    carry = ["kafka_partition", "kafka_offset"]
+    fields = REQUIRED + [_string(f) for f in EVENT_FIELDS] + [
+        _integer("pgid", "int"),
+        _integer("npgid", "int"),
+        _integer("itemid", "bigint"),
+    ]
+    rows = _parse_once(records.where(F.col("topic") == EVENT_TOPIC), carry, fields, _usable)
+    rows = rows.select(*carry, "type", "mid", *[f for f in EVENT_FIELDS if f != "type"], "pgid", "npgid", "itemid", "ts")
+    return rows.distinct() if distinct else rows
 
 
 def derive_date_hour(startup_rows: DataFrame, zone: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shopstream.config import DEFAULT_CUT, DEFAULT_REPORT_DATE, DEFAULT_ZONE, STARTUP_TOPIC, parse_instant
 from shopstream.operators import activity, dau, logs, reports
-from shopstream.sources.tables import read_table
+from shopstream.sources.tables import read_raw
 
 # ---------------------------------------------------------------------------
 # Reference SQL. STARTUPS_SQL types the startup topic: one row per distinct
@@ -270,7 +270,7 @@ DAU_DATE_SCAN_SQL = DAU_ROWS_SQL + "\nSELECT * FROM dau WHERE log_date = DATE '2
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "log_records")
+    return read_raw(spark, tables_dir, "log_records")
 
 
 def log_topic_read(spark: SparkSession, tables_dir: str, topics: tuple[str, ...] = (STARTUP_TOPIC,)) -> DataFrame:

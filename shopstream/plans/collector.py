@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shopstream.config import new_run_dir
 from shopstream.operators import collector
 from shopstream.sinks.tables import append_partitions
-from shopstream.sources.tables import read_table
+from shopstream.sources.tables import read_raw
 
 # Reference SQL: the logString field is found with a regular expression, its
 # escapes and UTF-8 validity checked by a byte grammar, then decoded ('+' is a
@@ -72,7 +72,7 @@ FROM accepted"""
 
 
 def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "log_requests")
+    return read_raw(spark, tables_dir, "log_requests")
 
 
 def request_log_decode(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from shopstream.sinks.tables import (
     overwrite_partitions,
     read_partitioned,
 )
-from shopstream.sources.tables import read_table
+from shopstream.sources.tables import read_raw
 
 # Reference SQL for the backfill from the collector requests: accepted startup
 # logs (type exactly "startup", non-empty string mid), ts = arrival time, the
@@ -104,7 +104,7 @@ def dau_backfill(spark: SparkSession, tables_dir: str, table_path: str | None =
     """Rebuild the whole DAU table from the landed startup topic and return its rows."""
     run = new_run_dir(spark, "dau_backfill")
     path = table_path or f"{run}/dau"
-    build_dau_table(spark, read_table(spark, tables_dir, "log_records"), path, f"{run}/rejects")
+    build_dau_table(spark, read_raw(spark, tables_dir, "log_records"), path, f"{run}/rejects")
     return read_dau_table(spark, path)
 
 
@@ -118,7 +118,7 @@ def dau_date_scan(
     path = table_path
     if path is None:
         path = f"{new_run_dir(spark, 'dau_table')}/dau"
-        build_dau_table(spark, read_table(spark, tables_dir, "log_records"), path)
+        build_dau_table(spark, read_raw(spark, tables_dir, "log_records"), path)
     return read_dau_table(spark, path, date)
 
 
@@ -138,7 +138,7 @@ def dau_compact_day(
     path = table_path
     if path is None:
         path = f"{new_run_dir(spark, 'dau_compact')}/dau"
-        rows = dau.first_per_device(logs.startups(read_table(spark, tables_dir, "log_records"), distinct=False))
+        rows = dau.first_per_device(logs.startups(read_raw(spark, tables_dir, "log_records"), distinct=False))
         rows = rows.withColumn("_slice", F.pmod(F.xxhash64("mid"), F.lit(batches))).persist()
         try:
             for i in range(batches):
@@ -155,7 +155,7 @@ def archive_dau_backfill(spark: SparkSession, tables_dir: str, table_path: str |
     retried requests are separate startups.
     """
     path = table_path or f"{new_run_dir(spark, 'archive_dau')}/dau"
-    startups = collector.archived_startups(read_table(spark, tables_dir, "log_requests"))
+    startups = collector.archived_startups(read_raw(spark, tables_dir, "log_requests"))
     first = dau.first_per_key(startups, dau.DAU_KEY, ["ts", "request_id"], [*STARTUP_FIELDS, "log_hour"])
     write_dau_rows(first, path)
     return read_dau_table(spark, path)

@@ -30,7 +30,7 @@ from shopstream.plans.activity import DAU_ROWS_SQL
 from shopstream.plans.dau_table import merge_batch, read_dau_table
 from shopstream.schemas import DAU_COLUMNS, DAU_LEDGER
 from shopstream.sinks.tables import ensure_checkpoint_dir, overwrite_partitions, read_partitioned
-from shopstream.sources.tables import stream_table
+from shopstream.sources.tables import spread, stream_table
 from shopstream.streaming.common import AVAILABLE_NOW, run_until_drained, start_batches, write_batch
 
 # Reference SQL: with one micro-batch the stream's table equals the batch DAU
@@ -107,6 +107,7 @@ def dau_batch_handler(
 
     def handle(records: DataFrame, batch_id: int) -> None:
         spark = records.sparkSession
+        records = spread(records)
         parsed = logs.startups(records, distinct=False).persist()
         try:
             preview = parsed.limit(preview_rows)

@@ -24,7 +24,7 @@ from shopstream.config import new_run_dir
 from shopstream.functions.time import date_of_ms, hour_of_ms, hour_start_utc
 from shopstream.operators import logs
 from shopstream.sinks.tables import append_new_keys, overwrite_partitions, read_partitioned
-from shopstream.sources.tables import stream_table
+from shopstream.sources.tables import spread, stream_table
 from shopstream.streaming.common import AVAILABLE_NOW, run_until_drained, start_batches
 
 EVENT_LEDGER = T.StructType(
@@ -69,7 +69,7 @@ def event_batch_handler(ledger_path: str, summary_path: str):
 
     def handle(records: DataFrame, batch_id: int) -> None:
         spark = records.sparkSession
-        typed = logs.events(records, distinct=True)
+        typed = logs.events(spread(records), distinct=True)
         window_start = hour_start_utc(F.timestamp_millis(F.col("ts")))
         tagged = typed.select(
             "kafka_partition", "kafka_offset", window_start.alias("window_start"), "evid", "mid",

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopstream.config import new_run_dir
 from shopstream.operators import collector
-from shopstream.sources.tables import stream_table
+from shopstream.sources.tables import spread, stream_table
 from shopstream.streaming.common import AVAILABLE_NOW, run_until_drained, start_batches, write_batch
 
 
@@ -42,6 +42,7 @@ def ingest_batch_handler(archive_path: str, topics_path: str | None, rejects_pat
     """The ``foreachBatch`` function of the ingest stream."""
 
     def handle(requests: DataFrame, batch_id: int) -> None:
+        requests = spread(requests)
         logs = collector.ingest(requests).persist()
         try:
             archive = logs.select("log_date", F.col("value").alias("line"))
