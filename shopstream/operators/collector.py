@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from shopstream.config import EVENT_TOPIC, STARTUP_TOPIC
 from shopstream.functions.forms import decode_form_value, has_field, raw_field
 from shopstream.functions.json import json_string, parse_object, set_key
-from shopstream.functions.time import date_of_ms
+from shopstream.functions.time import date_of_ms, hour_of_ms
+from shopstream.schemas import STARTUP_FIELDS
 
 PAYLOAD_FIELD = "logString"
 
@@ -36,8 +37,18 @@ def decode_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def _with_object(decoded: DataFrame) -> DataFrame:
-    return decoded.withColumn("_obj", parse_object(F.col("payload")))
+def _checked(requests: DataFrame, keep) -> DataFrame:
+    """Decoded requests with their parsed object ``_obj``, keeping the rows ``keep`` accepts.
+
+    Decoding and parsing happen once per request: the row is built as one
+    struct and filtered inside a one-row generator, which the optimizer cannot
+    push below the projection (a plain ``where`` would decode and parse twice).
+    """
+    decoded = decode_requests(requests)
+    row = F.struct(
+        "request_id", "arrival_ms", "payload", "reject_reason", parse_object(F.col("payload")).alias("_obj")
+    )
+    return decoded.select(F.inline(F.filter(F.array(row), keep)))
 
 
 def request_reject_reason() -> Column:
@@ -47,15 +58,13 @@ def request_reject_reason() -> Column:
 
 def accepted_logs(requests: DataFrame) -> DataFrame:
     """Requests whose payload decodes to a JSON object, with the parsed object ``_obj``."""
-    return _with_object(decode_requests(requests)).where(F.col("_obj").isNotNull())
+    return _checked(requests, lambda r: r["_obj"].isNotNull())
 
 
 def rejected_requests(requests: DataFrame) -> DataFrame:
     """Requests that carry no usable log, with the reason (kept apart, never dropped silently)."""
-    checked = _with_object(decode_requests(requests))
-    return checked.select(
-        "request_id", "arrival_ms", "payload", request_reject_reason().alias("reason")
-    ).where(F.col("reason").isNotNull())
+    checked = _checked(requests, lambda r: r["_obj"].isNull())
+    return checked.select("request_id", "arrival_ms", "payload", request_reject_reason().alias("reason"))
 
 
 def stamp(accepted: DataFrame) -> DataFrame:
@@ -95,9 +104,6 @@ def archived_startups(requests: DataFrame) -> DataFrame:
     ``mid`` is a non-empty JSON string; ``ts`` is the arrival time, and the
     request id breaks ties between startups of one millisecond.
     """
-    from shopstream.functions.time import hour_of_ms
-    from shopstream.schemas import STARTUP_FIELDS
-
     accepted = accepted_logs(requests)
     obj = F.col("_obj")
     typed = accepted.select(

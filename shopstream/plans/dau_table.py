@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shopstream.config import DEFAULT_REPORT_DATE, new_run_dir, parse_date
 from shopstream.operators import collector, dau, logs
-from shopstream.schemas import DAU_COLUMNS, DAU_LEDGER, DAU_TABLE, STARTUP_FIELDS
+from shopstream.schemas import DAU_COLUMNS, DAU_LEDGER, STARTUP_FIELDS
 from shopstream.sinks.tables import (
     append_new_keys,
     compact_partition,
@@ -127,24 +127,21 @@ def dau_compact_day(
     tables_dir: str,
     date: str = DEFAULT_REPORT_DATE,
     table_path: str | None = None,
-    batches: int = 8,
+    batches: int = 16,
 ) -> DataFrame:
     """Compact a closed day of the DAU table, written as many small batch files.
 
-    Without ``table_path`` the table is first built the way the stream leaves
-    it: the day's rows appended in ``batches`` separate writes, each adding
-    its own small files.
+    Without ``table_path`` the table is first built the way a stream leaves
+    it: each day's rows spread over ``batches`` small files, one per writer
+    task, as separate micro-batches would add them.
     """
     path = table_path
     if path is None:
         path = f"{new_run_dir(spark, 'dau_compact')}/dau"
         rows = dau.first_per_device(logs.startups(read_raw(spark, tables_dir, "log_records"), distinct=False))
-        rows = rows.withColumn("_slice", F.pmod(F.xxhash64("mid"), F.lit(batches))).persist()
-        try:
-            for i in range(batches):
-                merge_batch(spark, rows.where(F.col("_slice") == i).drop("_slice"), path)
-        finally:
-            rows.unpersist()
+        tagged = rows.select(*DAU_COLUMNS, F.lit(None).cast("bigint").alias("batch_id"))
+        scattered = tagged.repartition(batches, "mid")
+        scattered.write.mode("append").partitionBy("log_date").parquet(path)
     return compact_day(spark, path, date)
 
 

@@ -3,12 +3,13 @@
 Distinct devices per hour cannot be maintained by a streaming aggregation
 without either approximating or dropping late data, so each micro-batch:
 
-1. types its event records (cached) and tags each with its UTC hour;
-2. appends the records not yet in the event ledger (redeliveries of the
-   at-least-once landing are recognised by ``(kafka_partition, kafka_offset)``
-   inside the hours the batch touches);
-3. recounts exactly the hours the batch touched from the ledger and rewrites
-   those hours of the summary.
+1. types its event records (cached) and tags each with its UTC hour and day;
+2. appends the records not yet in the event ledger, partitioned by day
+   (redeliveries of the at-least-once landing are recognised by
+   ``(kafka_partition, kafka_offset)`` inside the days the batch touches);
+3. recounts exactly the hours the batch touched from the ledger, keeps the
+   summary's other hours of those days, and rewrites those days of the
+   summary (at most 24 hours x actions rows per day).
 
 Nothing is dropped as late: an event arriving a day late simply touches an
 older hour. Both writes are idempotent for a replayed batch.
@@ -21,9 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopstream.config import new_run_dir
-from shopstream.functions.time import date_of_ms, hour_of_ms, hour_start_utc
+from shopstream.functions.time import date_of_ms, hour_start_utc
 from shopstream.operators import logs
-from shopstream.sinks.tables import append_new_keys, overwrite_partitions, read_partitioned
+from shopstream.sinks.tables import append_new_keys, ensure_checkpoint_dir, overwrite_partitions, read_partitioned
 from shopstream.sources.tables import spread, stream_table
 from shopstream.streaming.common import AVAILABLE_NOW, run_until_drained, start_batches
 
@@ -34,7 +35,7 @@ EVENT_LEDGER = T.StructType(
         T.StructField("window_start", T.TimestampType()),
         T.StructField("evid", T.StringType()),
         T.StructField("mid", T.StringType()),
-        T.StructField("w_hour", T.StringType()),
+        T.StructField("w_date", T.DateType()),
     ]
 )
 HOURLY_COUNTS = T.StructType(
@@ -43,7 +44,7 @@ HOURLY_COUNTS = T.StructType(
         T.StructField("evid", T.StringType()),
         T.StructField("events", T.LongType()),
         T.StructField("devices", T.LongType()),
-        T.StructField("w_hour", T.StringType()),
+        T.StructField("w_date", T.DateType()),
     ]
 )
 
@@ -70,25 +71,37 @@ def event_batch_handler(ledger_path: str, summary_path: str):
     def handle(records: DataFrame, batch_id: int) -> None:
         spark = records.sparkSession
         typed = logs.events(spread(records), distinct=True)
-        window_start = hour_start_utc(F.timestamp_millis(F.col("ts")))
         tagged = typed.select(
-            "kafka_partition", "kafka_offset", window_start.alias("window_start"), "evid", "mid",
-            F.concat(date_of_ms(F.col("ts")).cast("string"), F.lit("T"), hour_of_ms(F.col("ts"))).alias("w_hour"),
+            "kafka_partition",
+            "kafka_offset",
+            hour_start_utc(F.timestamp_millis(F.col("ts"))).alias("window_start"),
+            "evid",
+            "mid",
+            date_of_ms(F.col("ts")).alias("w_date"),
         ).persist()
         try:
-            append_new_keys(spark, tagged, ledger_path, EVENT_LEDGER, ["kafka_partition", "kafka_offset"], "w_hour")
-            touched = tagged.select("w_hour").distinct()
-            bounds = tagged.agg(F.min("w_hour").alias("lo"), F.max("w_hour").alias("hi")).first()
+            append_new_keys(spark, tagged, ledger_path, EVENT_LEDGER, ["kafka_partition", "kafka_offset"], "w_date")
+            bounds = tagged.agg(F.min("w_date").alias("lo"), F.max("w_date").alias("hi")).first()
             if bounds is None or bounds["lo"] is None:
                 return
-            ledger = read_partitioned(spark, ledger_path, EVENT_LEDGER).where(
-                F.col("w_hour").between(bounds["lo"], bounds["hi"])
+            days = F.col("w_date").between(bounds["lo"], bounds["hi"])
+            hours = tagged.select("w_date", "window_start").distinct()
+            ledger = read_partitioned(spark, ledger_path, EVENT_LEDGER).where(days)
+            recount = (
+                ledger.join(hours, on=["w_date", "window_start"], how="left_semi")
+                .groupBy("w_date", "window_start", "evid")
+                .agg(F.count(F.lit(1)).alias("events"), F.count_distinct("mid").alias("devices"))
             )
-            hours = ledger.join(touched, on="w_hour", how="left_semi")
-            counts = hours.groupBy("w_hour", "window_start", "evid").agg(
-                F.count(F.lit(1)).alias("events"), F.count_distinct("mid").alias("devices")
+            kept = (
+                read_partitioned(spark, summary_path, HOURLY_COUNTS)
+                .where(days)
+                .join(hours.select("w_date").distinct(), on="w_date", how="left_semi")
+                .join(hours, on=["w_date", "window_start"], how="left_anti")
             )
-            overwrite_partitions(counts.select(*[f.name for f in HOURLY_COUNTS.fields]), summary_path, ["w_hour"])
+            columns = [f.name for f in HOURLY_COUNTS.fields]
+            ensure_checkpoint_dir(spark)
+            fresh = kept.select(*columns).unionByName(recount.select(*columns)).checkpoint(eager=True)
+            overwrite_partitions(fresh, summary_path, ["w_date"])
         finally:
             tagged.unpersist()
 
