@@ -1,4 +1,4 @@
-"""Log-topic jobs against their reference SQL on the sf0.01 tables."""
+"""Log-topic jobs against their reference SQL on the sf0.01 tables and the odd copy."""
 
 from __future__ import annotations
 
@@ -35,5 +35,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf001, job, sql):
-    assert_same(job(spark, sf001), duck(sf001), sql)
+def test_matches_reference_sql(spark, tables_dir, job, sql):
+    assert_same(job(spark, tables_dir), duck(tables_dir), sql)

@@ -1,4 +1,4 @@
-"""Collector and DAU-table jobs against their reference SQL on the sf0.01 tables."""
+"""Collector and DAU-table jobs against their reference SQL on the sf0.01 tables and the odd copy."""
 
 from __future__ import annotations
 
@@ -22,5 +22,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql,json_cols", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf001, job, sql, json_cols):
-    assert_same(job(spark, sf001), duck(sf001), sql, json_cols)
+def test_matches_reference_sql(spark, tables_dir, job, sql, json_cols):
+    assert_same(job(spark, tables_dir), duck(tables_dir), sql, json_cols)
