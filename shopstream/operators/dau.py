@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopstream.functions.time import date_of_ms, hour_of_ms
 from shopstream.schemas import DAU_COLUMNS, STARTUP_FIELDS
 
 DAU_KEY = ["log_date", "mid"]
@@ -44,6 +45,21 @@ def first_per_device(startup_rows: DataFrame) -> DataFrame:
     return first.select(*DAU_COLUMNS)
 
 
+def first_seen(startup_rows: DataFrame, keys: list[str] | None = None, zone: str = "UTC") -> DataFrame:
+    """Each key's earliest ``ts`` with its date and two-digit hour.
+
+    Hourly reports need only the hour of a device's first startup. Startups
+    tied on ``ts`` share that hour, so ``min(ts)`` answers without a
+    tie-break: a hash aggregation on one long column, cheaper than the
+    whole-row minimum of :func:`first_per_device`.
+    """
+    keys = keys or DAU_KEY
+    first = startup_rows.groupBy(*keys).agg(F.min("ts").alias("ts"))
+    if "log_date" not in keys:
+        first = first.withColumn("log_date", date_of_ms(F.col("ts"), zone))
+    return first.withColumn("log_hour", hour_of_ms(F.col("ts"), zone))
+
+
 def seen_devices(startup_rows: DataFrame) -> DataFrame:
     """The seen set: distinct ``(log_date, mid)`` pairs (equals the DAU table's keys)."""
     return startup_rows.select(*DAU_KEY).distinct()

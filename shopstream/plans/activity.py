@@ -307,6 +307,11 @@ def dau_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dau.first_per_device(logs.startups(_records(spark, tables_dir), distinct=False))
 
 
+def first_seen_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(log_date, mid, ts, log_hour)`` of each device's first startup per day, for hourly reports."""
+    return dau.first_seen(logs.startups(_records(spark, tables_dir), distinct=False))
+
+
 def first_per_device(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each device's first startup row per date."""
     return dau_rows(spark, tables_dir)
@@ -371,27 +376,28 @@ def approx_hourly_active(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dau_total(spark: SparkSession, tables_dir: str, date: str = DEFAULT_REPORT_DATE) -> DataFrame:
     """The headline number: distinct devices with a startup on ``date``."""
-    return reports.dau_total(dau_rows(spark, tables_dir), date)
+    rows = logs.startups(_records(spark, tables_dir), distinct=False)
+    return reports.dau_total(dau.seen_devices(rows), date)
 
 
 def dau_by_hour(spark: SparkSession, tables_dir: str, date: str = DEFAULT_REPORT_DATE) -> DataFrame:
     """Devices of ``date`` by the hour each was first seen."""
-    return reports.dau_by_hour(dau_rows(spark, tables_dir), date)
+    return reports.dau_by_hour(first_seen_hours(spark, tables_dir), date)
 
 
 def hour_count_map(spark: SparkSession, tables_dir: str, date: str = DEFAULT_REPORT_DATE) -> DataFrame:
     """``date``'s first-seen hourly counts as one hour-to-count map."""
-    return reports.hour_count_map(dau_rows(spark, tables_dir), date)
+    return reports.hour_count_map(first_seen_hours(spark, tables_dir), date)
 
 
 def today_vs_yesterday(spark: SparkSession, tables_dir: str, date: str = DEFAULT_REPORT_DATE) -> DataFrame:
     """First-seen hourly counts of ``date`` beside the previous day's."""
-    return reports.today_vs_yesterday(dau_rows(spark, tables_dir), date)
+    return reports.today_vs_yesterday(first_seen_hours(spark, tables_dir), date)
 
 
 def dashboard_hour_series(spark: SparkSession, tables_dir: str, date: str = DEFAULT_REPORT_DATE) -> DataFrame:
     """The dashboard's 24-hour chart for ``date`` and the day before."""
-    return reports.dashboard_hour_series(dau_rows(spark, tables_dir), date)
+    return reports.dashboard_hour_series(first_seen_hours(spark, tables_dir), date)
 
 
 def realtime_total_report(spark: SparkSession, tables_dir: str, date: str = DEFAULT_REPORT_DATE) -> DataFrame:
@@ -408,16 +414,13 @@ def realtime_hours_report(
     if id not in reports.METRIC_NAMES:
         raise ValueError(f"unknown metric id: {id!r}")
     rows = logs.startups(_records(spark, tables_dir), distinct=False)
-    if id == "dau":
-        counted = dau.first_per_device(rows)
-    else:
-        counted = dau.first_per_key(rows, ["mid"], dau.ORDER_FIELDS, ["log_date", "log_hour"])
+    counted = dau.first_seen(rows) if id == "dau" else dau.first_seen(rows, ["mid"])
     return reports.hours_report(counted, date, id)
 
 
 def cumulative_dau(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running first-seen device count through each hour of every day."""
-    return reports.cumulative_dau(dau_rows(spark, tables_dir))
+    return reports.cumulative_dau(first_seen_hours(spark, tables_dir))
 
 
 def day_over_day(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shopstream.config import DEFAULT_SALE_DATE, new_run_dir
 from shopstream.operators import sales
-from shopstream.schemas import SALE_DETAIL_COLUMNS
+from shopstream.schemas import SALE_DETAIL_COLUMNS, SALE_DETAIL_SCHEMA
 from shopstream.sinks.tables import overwrite_partitions
 from shopstream.sources.tables import read_table
 
@@ -126,7 +126,7 @@ def sale_detail_index(
     path = index_path or f"{new_run_dir(spark, 'sale_detail_index')}/sale_detail"
     first, last = dates if dates else (None, None)
     overwrite_partitions(_wide(spark, tables_dir, _lines(spark, tables_dir, first, last)), path, ["dt"])
-    stored = spark.read.parquet(path)
+    stored = read_index(spark, path)
     if dates:
         stored = stored.where(F.col("dt").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
     return stored.select(*SALE_DETAIL_COLUMNS)
@@ -137,11 +137,30 @@ def _hits(spark: SparkSession, tables_dir: str, date: str, keyword: str) -> Data
     return sales.search_hits(lines, date, keyword)
 
 
-def sale_search(spark: SparkSession, tables_dir: str, date: str = DEFAULT_SALE_DATE, keyword: str = "") -> DataFrame:
-    """A day's sale lines whose product name contains every word of ``keyword``."""
+def read_index(spark: SparkSession, index_path: str) -> DataFrame:
+    """The stored sale detail index (partitioned by ``dt``)."""
+    return spark.read.schema(SALE_DETAIL_SCHEMA).option("basePath", index_path).parquet(index_path)
+
+
+def _wide_hits(spark: SparkSession, tables_dir: str, date: str, keyword: str, index_path: str | None) -> DataFrame:
+    """A day's wide hits: from the index when there is one (one ``dt`` partition is read),
+    else joined from the order tables for that day only."""
+    if index_path:
+        return sales.search_hits(read_index(spark, index_path), date, keyword).select(*SALE_DETAIL_COLUMNS)
     return _wide(spark, tables_dir, _hits(spark, tables_dir, date, keyword))
 
 
+def sale_search(
+    spark: SparkSession,
+    tables_dir: str,
+    date: str = DEFAULT_SALE_DATE,
+    keyword: str = "",
+    index_path: str | None = None,
+) -> DataFrame:
+    """A day's sale lines whose product name contains every word of ``keyword``."""
+    return _wide_hits(spark, tables_dir, date, keyword, index_path)
+
+
 def sale_page(
     spark: SparkSession,
     tables_dir: str,
@@ -149,29 +168,38 @@ def sale_page(
     keyword: str = "",
     offset: int = 0,
     size: int = 20,
+    index_path: str | None = None,
 ) -> DataFrame:
     """One page of a day's hits in ``order_detail_id`` order, with the total hit count."""
-    return sales.page(sale_search(spark, tables_dir, date, keyword), offset, size)
+    return sales.page(_wide_hits(spark, tables_dir, date, keyword, index_path), offset, size)
 
 
-def _buyer_hits(spark: SparkSession, tables_dir: str, date: str, keyword: str) -> DataFrame:
+def _buyer_hits(spark: SparkSession, tables_dir: str, date: str, keyword: str, index_path: str | None) -> DataFrame:
+    if index_path:
+        return sales.search_hits(read_index(spark, index_path), date, keyword)
     return sales.with_buyer(_hits(spark, tables_dir, date, keyword), read_table(spark, tables_dir, "user_info"))
 
 
-def sale_share_stats(spark: SparkSession, tables_dir: str, date: str = DEFAULT_SALE_DATE, keyword: str = "") -> DataFrame:
+def sale_share_stats(
+    spark: SparkSession, tables_dir: str, date: str = DEFAULT_SALE_DATE, keyword: str = "", index_path: str | None = None
+) -> DataFrame:
     """Hits by age band and by gender, with their percentages."""
-    return sales.share_stats(_buyer_hits(spark, tables_dir, date, keyword))
+    return sales.share_stats(_buyer_hits(spark, tables_dir, date, keyword, index_path))
 
 
-def sale_age_share(spark: SparkSession, tables_dir: str, date: str = DEFAULT_SALE_DATE, keyword: str = "") -> DataFrame:
+def sale_age_share(
+    spark: SparkSession, tables_dir: str, date: str = DEFAULT_SALE_DATE, keyword: str = "", index_path: str | None = None
+) -> DataFrame:
     """Hits and their percentage by age band."""
-    stats = sale_share_stats(spark, tables_dir, date, keyword)
+    stats = sale_share_stats(spark, tables_dir, date, keyword, index_path)
     return stats.where(F.col("stat") == "age").select("name", "value", "share")
 
 
-def sale_gender_share(spark: SparkSession, tables_dir: str, date: str = DEFAULT_SALE_DATE, keyword: str = "") -> DataFrame:
+def sale_gender_share(
+    spark: SparkSession, tables_dir: str, date: str = DEFAULT_SALE_DATE, keyword: str = "", index_path: str | None = None
+) -> DataFrame:
     """Hits and their percentage by buyer gender."""
-    stats = sale_share_stats(spark, tables_dir, date, keyword)
+    stats = sale_share_stats(spark, tables_dir, date, keyword, index_path)
     return stats.where(F.col("stat") == "gender").select("name", "value", "share")
 
 
@@ -182,13 +210,14 @@ def sale_search_page(
     keyword: str = "",
     offset: int = 0,
     size: int = 20,
+    index_path: str | None = None,
 ) -> DataFrame:
     """The search endpoint's whole answer in one row: total, both share charts and one page.
 
     ``stat`` holds the share rows and ``detail`` the page rows, each gathered
     by a scalar subquery over at most a handful (shares) or ``size`` (page) rows.
     """
-    hits = _wide(spark, tables_dir, _hits(spark, tables_dir, date, keyword))
+    hits = _wide_hits(spark, tables_dir, date, keyword, index_path)
     total = hits.agg(F.count(F.lit(1))).scalar()
     stats = sales.share_stats(hits).agg(F.collect_list(F.struct("stat", "name", "value", "share"))).scalar()
     rows = sales.page(hits, offset, size).drop("total_hits")

@@ -170,3 +170,23 @@ SALE_DETAIL_COLUMNS = [
     "province",
     "dt",
 ]
+
+SALE_DETAIL_SCHEMA = T.StructType(
+    [
+        T.StructField("order_detail_id", T.LongType()),
+        T.StructField("order_id", T.LongType()),
+        T.StructField("user_id", T.LongType()),
+        T.StructField("sku_id", T.LongType()),
+        T.StructField("user_gender", T.StringType()),
+        T.StructField("user_age", T.IntegerType()),
+        T.StructField("user_level", T.IntegerType()),
+        T.StructField("sku_price", T.DecimalType(10, 2)),
+        T.StructField("sku_name", T.StringType()),
+        T.StructField("sku_tm_id", T.LongType()),
+        T.StructField("sku_num", T.LongType()),
+        T.StructField("order_price", T.DecimalType(10, 2)),
+        T.StructField("order_amount", T.DecimalType(18, 2)),
+        T.StructField("province", T.StringType()),
+        T.StructField("dt", T.DateType()),
+    ]
+)

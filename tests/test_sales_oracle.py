@@ -33,3 +33,22 @@ def test_search_page_bundles_total_shares_and_page(spark, sf001):
     assert row["total"] == hits
     assert sum(s["value"] for s in row["stat"] if s["stat"] == "age") == hits
     assert [d["position"] for d in row["detail"]] == list(range(1, min(hits, 20) + 1))
+
+
+def test_search_reads_the_index_the_same_way(spark, sf001, scratch_dir):
+    index = f"{scratch_dir}/index"
+    S.sale_detail_index(spark, sf001, index_path=index)
+    con = duck(sf001)
+    assert_same(S.sale_search(spark, sf001, index_path=index), con, S.SALE_SEARCH_SQL)
+    assert_same(S.sale_page(spark, sf001, index_path=index), con, S.SALE_PAGE_SQL)
+    assert_same(S.sale_share_stats(spark, sf001, index_path=index), con, S.SALE_SHARE_STATS_SQL)
+    plan = S.sale_search(spark, sf001, index_path=index)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(dt" in plan and "2026-02-14" in plan
+
+
+def test_rebuilding_one_day_of_the_index_leaves_other_days(spark, sf001, scratch_dir):
+    index = f"{scratch_dir}/index"
+    full = S.sale_detail_index(spark, sf001, index_path=index).count()
+    day = S.sale_detail_index(spark, sf001, index_path=index, dates=("2026-02-14", "2026-02-14")).count()
+    assert 0 < day < full
+    assert S.read_index(spark, index).count() == full
