@@ -25,8 +25,7 @@ def parse_object(text: Column) -> Column:
     Empty strings, truncated text, ``null``, arrays, scalars and objects with a
     repeated key all give null.
     """
-    parsed = F.try_parse_json(text)
-    return F.when(text.rlike(_OBJECT_START) & parsed.isNotNull(), parsed)
+    return F.when(text.rlike(_OBJECT_START), F.try_parse_json(text))
 
 
 def json_kind(obj: Column, key: str) -> Column:
