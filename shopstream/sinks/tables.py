@@ -77,16 +77,21 @@ def append_new_keys(
     """Upsert that keeps present keys: append the batch rows whose key is not in the table.
 
     Only the table partitions inside the batch's ``partition_by`` range are
-    read (partition pruning), so the cost follows the days a batch touches,
-    not the table's size. Re-running the same batch appends nothing. Returns
-    the number of rows appended.
+    read (partition pruning), and only the key columns of those, so the cost
+    follows the days a batch touches, not the table's size. Re-running the
+    same batch appends nothing. Returns the number of rows appended.
     """
     bounds = _key_range(batch, partition_by)
     if bounds is None:
         return 0
     lo, hi = bounds
-    present = read_partitioned(spark, path, schema).where(F.col(partition_by).between(lo, hi))
-    fresh = batch.join(present.select(*keys), on=keys, how="left_anti")
+    present = read_partitioned(spark, path, schema).where(F.col(partition_by).between(lo, hi)).select(*keys)
+    # Narrow the table's keys to those in the batch first: with a small batch
+    # adaptive execution broadcasts the batch's keys, so the table's keys are
+    # scanned and probed but never shuffled; a large batch falls back to a
+    # sort-merge join with the same result.
+    clashing = present.join(batch.select(*keys), on=keys, how="left_semi")
+    fresh = batch.join(clashing, on=keys, how="left_anti")
     fresh = fresh.select(*[f.name for f in schema.fields]).persist()
     try:
         count = fresh.count()
