@@ -33,10 +33,13 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     table already yields many more splits than cores and is returned as is,
     with no shuffle added.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # sessions without RDD access (Spark Connect) keep the scan as planned
+        return df
+    return df.repartition(target) if splits < target else df
 
 
 def read_raw(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

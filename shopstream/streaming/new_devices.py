@@ -10,7 +10,10 @@ restart neither forgets devices nor counts a batch twice.
 
 This is the one place a Python function runs per key: Spark's built-in
 aggregations cannot emit the retraction of a device's old date. Only
-``(mid, log_date)`` pairs reach Python, Arrow-batched.
+``(mid, log_date)`` pairs reach Python, Arrow-batched, and each input partition
+first keeps just its earliest date per device (a map-side combine), so a device
+sending a third of all startups reaches the state function as at most one row
+per input partition.
 """
 
 from __future__ import annotations
@@ -50,10 +53,23 @@ def first_date_changes(key: tuple, batches: Iterator[pd.DataFrame], state: Group
         yield pd.DataFrame({"log_date": [known, earliest], "delta": [-1, 1]})
 
 
+def earliest_per_device(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Map-side combine: each device's earliest date within one input partition."""
+    best = None
+    for pdf in batches:
+        if not len(pdf):
+            continue
+        low = pdf.groupby("mid", sort=False)["log_date"].min()
+        best = low if best is None else pd.concat([best, low]).groupby(level=0, sort=False).min()
+    if best is not None and len(best):
+        yield best.rename("log_date").rename_axis("mid").reset_index()
+
+
 def new_device_changes(records: DataFrame) -> DataFrame:
     """Streaming ``(log_date, delta)`` count changes of new devices."""
     pairs = logs.startups(records, distinct=False).select("mid", "log_date")
-    return pairs.groupBy("mid").applyInPandasWithState(
+    combined = pairs.mapInPandas(earliest_per_device, "mid STRING, log_date DATE")
+    return combined.groupBy("mid").applyInPandasWithState(
         first_date_changes, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
 
