@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shopstream.config import DEFAULT_CUT, DEFAULT_REPORT_DATE, DEFAULT_ZONE, STARTUP_TOPIC, parse_instant
 from shopstream.operators import activity, dau, logs, reports
+from shopstream.plans.dau_table import read_dau_table
 from shopstream.sources.tables import read_raw
 
 # ---------------------------------------------------------------------------
@@ -374,46 +375,81 @@ def approx_hourly_active(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.approx_hourly_active(logs.startups(_records(spark, tables_dir), distinct=False))
 
 
-def dau_total(spark: SparkSession, tables_dir: str, date: str = DEFAULT_REPORT_DATE) -> DataFrame:
+def _day_rows(spark: SparkSession, tables_dir: str, table_path: str | None) -> DataFrame:
+    """DAU rows for the reports: the DAU table when given, else computed from the topic.
+
+    Reports filter on ``log_date``, which over the table is a partition filter:
+    a report then reads one or two day partitions instead of every raw log.
+    """
+    if table_path:
+        return read_dau_table(spark, table_path)
+    return first_seen_hours(spark, tables_dir)
+
+
+def dau_total(
+    spark: SparkSession, tables_dir: str, date: str = DEFAULT_REPORT_DATE, table_path: str | None = None
+) -> DataFrame:
     """The headline number: distinct devices with a startup on ``date``."""
+    if table_path:
+        return reports.dau_total(read_dau_table(spark, table_path), date)
     rows = logs.startups(_records(spark, tables_dir), distinct=False)
     return reports.dau_total(dau.seen_devices(rows), date)
 
 
-def dau_by_hour(spark: SparkSession, tables_dir: str, date: str = DEFAULT_REPORT_DATE) -> DataFrame:
+def dau_by_hour(
+    spark: SparkSession, tables_dir: str, date: str = DEFAULT_REPORT_DATE, table_path: str | None = None
+) -> DataFrame:
     """Devices of ``date`` by the hour each was first seen."""
-    return reports.dau_by_hour(first_seen_hours(spark, tables_dir), date)
+    return reports.dau_by_hour(_day_rows(spark, tables_dir, table_path), date)
 
 
-def hour_count_map(spark: SparkSession, tables_dir: str, date: str = DEFAULT_REPORT_DATE) -> DataFrame:
+def hour_count_map(
+    spark: SparkSession, tables_dir: str, date: str = DEFAULT_REPORT_DATE, table_path: str | None = None
+) -> DataFrame:
     """``date``'s first-seen hourly counts as one hour-to-count map."""
-    return reports.hour_count_map(first_seen_hours(spark, tables_dir), date)
+    return reports.hour_count_map(_day_rows(spark, tables_dir, table_path), date)
 
 
-def today_vs_yesterday(spark: SparkSession, tables_dir: str, date: str = DEFAULT_REPORT_DATE) -> DataFrame:
+def today_vs_yesterday(
+    spark: SparkSession, tables_dir: str, date: str = DEFAULT_REPORT_DATE, table_path: str | None = None
+) -> DataFrame:
     """First-seen hourly counts of ``date`` beside the previous day's."""
-    return reports.today_vs_yesterday(first_seen_hours(spark, tables_dir), date)
+    return reports.today_vs_yesterday(_day_rows(spark, tables_dir, table_path), date)
 
 
-def dashboard_hour_series(spark: SparkSession, tables_dir: str, date: str = DEFAULT_REPORT_DATE) -> DataFrame:
+def dashboard_hour_series(
+    spark: SparkSession, tables_dir: str, date: str = DEFAULT_REPORT_DATE, table_path: str | None = None
+) -> DataFrame:
     """The dashboard's 24-hour chart for ``date`` and the day before."""
-    return reports.dashboard_hour_series(first_seen_hours(spark, tables_dir), date)
+    return reports.dashboard_hour_series(_day_rows(spark, tables_dir, table_path), date)
 
 
-def realtime_total_report(spark: SparkSession, tables_dir: str, date: str = DEFAULT_REPORT_DATE) -> DataFrame:
-    """The metric cards: daily active devices and new devices on ``date``."""
+def realtime_total_report(
+    spark: SparkSession, tables_dir: str, date: str = DEFAULT_REPORT_DATE, table_path: str | None = None
+) -> DataFrame:
+    """The metric cards: daily active devices and new devices on ``date``.
+
+    New devices need every device's first date; over the DAU table that reads
+    just its ``mid`` column and partition values.
+    """
+    if table_path:
+        table = read_dau_table(spark, table_path)
+        return reports.metric_cards(table, activity.first_dates(table, "mid"), date)
     rows = logs.startups(_records(spark, tables_dir), distinct=False)
-    dau_rows_ = dau.seen_devices(rows)
-    return reports.metric_cards(dau_rows_, activity.first_dates(rows, "mid"), date)
+    return reports.metric_cards(dau.seen_devices(rows), activity.first_dates(rows, "mid"), date)
 
 
 def realtime_hours_report(
-    spark: SparkSession, tables_dir: str, date: str = DEFAULT_REPORT_DATE, id: str = "dau"
+    spark: SparkSession,
+    tables_dir: str,
+    date: str = DEFAULT_REPORT_DATE,
+    id: str = "dau",
+    table_path: str | None = None,
 ) -> DataFrame:
     """The hourly tab for metric ``id`` (``dau`` or ``new_mid``) as two sparse maps."""
     if id not in reports.METRIC_NAMES:
         raise ValueError(f"unknown metric id: {id!r}")
-    rows = logs.startups(_records(spark, tables_dir), distinct=False)
+    rows = read_dau_table(spark, table_path) if table_path else logs.startups(_records(spark, tables_dir), distinct=False)
     counted = dau.first_seen(rows) if id == "dau" else dau.first_seen(rows, ["mid"])
     return reports.hours_report(counted, date, id)
 
