@@ -18,9 +18,11 @@ per input partition.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -30,6 +32,10 @@ from shopstream.operators import logs
 from shopstream.sources.tables import stream_table
 from shopstream.streaming.common import AVAILABLE_NOW, run_until_drained, start_batches, write_batch
 
+# The functions below run in Python workers; shipping them by value means the
+# workers need pandas but not this package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 CHANGE_SCHEMA = "log_date DATE, delta BIGINT"
 STATE_SCHEMA = "first_date DATE"
 
