@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,8 +13,6 @@ REPLACEMENT_CHAR = "�"
 def _field_pattern(name: str) -> str:
     # Fields are separated by "&"; the first field whose raw name is exactly
     # `name` wins. A field without "=" has an empty value.
-    import re
-
     return r"(?:^|&)" + re.escape(name) + r"(?:=([^&]*))?(?:&|$)"
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstream.config import parse_date
@@ -80,9 +80,9 @@ def today_vs_yesterday(dau_rows: DataFrame, date: str) -> DataFrame:
 def dashboard_hour_series(dau_rows: DataFrame, date: str) -> DataFrame:
     """Exactly 24 rows, ``00`` to ``23``: today's and yesterday's counts, empty hours 0.
 
-    The sparse hourly counts (at most 24 rows) are pivoted into two 24-slot
-    arrays by one global aggregation and exploded against the fixed hour list,
-    so no join is needed.
+    The sparse hourly counts (at most 24 rows) are gathered into two small
+    hour maps by one global aggregation and read back along the fixed hour
+    list, so no join is needed.
     """
     sparse = _two_day_hours(dau_rows, date)
     maps = sparse.agg(
@@ -141,8 +141,6 @@ def cumulative_dau(dau_rows: DataFrame) -> DataFrame:
     most 24 entries), expanded against the fixed hour list and summed with a
     running window partitioned by date.
     """
-    from pyspark.sql import Window
-
     hourly = dau_rows.groupBy("log_date", "log_hour").agg(F.count(F.lit(1)).alias("n"))
     per_day = hourly.groupBy("log_date").agg(
         F.map_from_entries(F.collect_list(F.struct("log_hour", "n"))).alias("counts")
