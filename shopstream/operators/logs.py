@@ -103,6 +103,43 @@ def startups(
     return rows.distinct() if distinct else rows
 
 
+def classify_startups(records: DataFrame, zone: str = "UTC") -> DataFrame:
+    """Every startup-topic record parsed once: typed fields plus ``reason`` (null when usable).
+
+    For callers that need both the startups and the rejects of the same
+    records (a streaming micro-batch): cache this and split it with
+    :func:`usable_startups` and :func:`rejected_startups`.
+    """
+    carry = ["kafka_partition", "kafka_offset", "value"]
+    fields = REQUIRED + [_string(f) for f in STARTUP_FIELDS]
+    rows = _parse_once(records.where(F.col("topic") == STARTUP_TOPIC), carry, fields, lambda r: F.lit(True))
+    reason = (
+        F.when(~F.col("_is_object"), F.lit("not_object"))
+        .when(F.col("mid").isNull() | (F.col("mid") == ""), F.lit("no_mid"))
+        .when(F.col("ts").isNull(), F.lit("no_ts"))
+    )
+    return rows.select(
+        *carry,
+        "mid",
+        *STARTUP_FIELDS,
+        "ts",
+        date_of_ms(F.col("ts"), zone).alias("log_date"),
+        hour_of_ms(F.col("ts"), zone).alias("log_hour"),
+        reason.alias("reason"),
+    )
+
+
+def usable_startups(classified: DataFrame) -> DataFrame:
+    """The startups of :func:`classify_startups` output (same columns as :func:`startups`)."""
+    return classified.where(F.col("reason").isNull()).drop("value", "reason")
+
+
+def rejected_startups(classified: DataFrame) -> DataFrame:
+    """The rejects of :func:`classify_startups` output, each record once."""
+    bad = classified.where(F.col("reason").isNotNull())
+    return bad.select("kafka_partition", "kafka_offset", "value", "reason").distinct()
+
+
 def startup_rejects(records: DataFrame) -> DataFrame:
     """Startup-topic records that cannot become startup rows, with the reason.
 

@@ -2,7 +2,7 @@
 
 Each micro-batch of startup-topic records is handled in ``foreachBatch``:
 
-1. parse the records once (cached for the batch);
+1. parse the records once into startups and rejects (cached for the batch);
 2. print up to ten parsed startups as a preview, before deduplication;
 3. quarantine unparsable records with their reason, under the batch's id;
 4. keep each device's earliest startup per day within the batch;
@@ -107,15 +107,15 @@ def dau_batch_handler(
 
     def handle(records: DataFrame, batch_id: int) -> None:
         spark = records.sparkSession
-        records = spread(records)
-        parsed = logs.startups(records, distinct=False).persist()
+        classified = logs.classify_startups(spread(records)).persist()
+        parsed = logs.usable_startups(classified)
         try:
             preview = parsed.limit(preview_rows)
             preview.show(preview_rows, truncate=False)
             if preview_path:
                 write_batch(preview, preview_path, batch_id)
             if rejects_path:
-                write_batch(logs.startup_rejects(records), rejects_path, batch_id)
+                write_batch(logs.rejected_startups(classified), rejects_path, batch_id)
             first = dau.first_per_device(parsed)
             merge_batch(spark, first, table_path, batch_id)
             if summary_path:
@@ -123,7 +123,7 @@ def dau_batch_handler(
                 if bounds is not None and bounds["lo"] is not None:
                     refresh_summary(spark, table_path, summary_path, batch_id, (bounds["lo"], bounds["hi"]))
         finally:
-            parsed.unpersist()
+            classified.unpersist()
 
     return handle
 

@@ -229,3 +229,11 @@ def test_keyword_words_must_all_match_case_insensitively(spark):
     assert match("  ") == ["Red Cotton SHIRT", "red hat", "Café shirt", None]
     assert match("CAFÉ") == ["Café shirt"]
     assert match("cafe") == []
+
+
+def test_one_parse_classification_agrees_with_the_separate_outputs(spark):
+    values = ["{bad", '{"mid":"a","ts":7,"os":"iOS"}', '{"mid":"","ts":1}', '{"mid":"b","ts":"5"}', '{"mid":" c","ts":9}']
+    records = _records(spark, values)
+    classified = logs.classify_startups(records)
+    assert sorted(map(tuple, logs.usable_startups(classified).collect())) == sorted(map(tuple, logs.startups(records).collect()))
+    assert sorted(map(tuple, logs.rejected_startups(classified).collect())) == sorted(map(tuple, logs.startup_rejects(records).collect()))
