@@ -300,7 +300,8 @@ def startup_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def derive_date_hour(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Each startup's date and two-digit hour in ``zone``."""
-    return logs.derive_date_hour(logs.startups(_records(spark, tables_dir)), zone)
+    rows = logs.startups(_records(spark, tables_dir), zone=zone, distinct=False)
+    return logs.derive_date_hour(rows, zone).distinct()
 
 
 def dau_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -332,9 +333,9 @@ def _split_at(spark: SparkSession, tables_dir: str, cut: str, distinct: bool) ->
 
 def drop_seen_devices(spark: SparkSession, tables_dir: str, cut: str = DEFAULT_CUT) -> DataFrame:
     """New-batch startups (``broker_ts >= cut``) of devices not seen earlier on the row's own date."""
-    earlier, batch = _split_at(spark, tables_dir, cut, distinct=True)
-    kept = dau.drop_seen(batch, dau.seen_devices(earlier))
-    return kept.select("kafka_partition", "kafka_offset", "mid", "log_date", "ts")
+    earlier, batch = _split_at(spark, tables_dir, cut, distinct=False)
+    records = batch.select("kafka_partition", "kafka_offset", "mid", "log_date", "ts").distinct()
+    return dau.drop_seen(records, dau.seen_devices(earlier))
 
 
 def dau_incremental_merge(spark: SparkSession, tables_dir: str, cut: str = DEFAULT_CUT) -> DataFrame:
@@ -346,7 +347,9 @@ def dau_incremental_merge(spark: SparkSession, tables_dir: str, cut: str = DEFAU
 
 def launch_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """App launches per day, repeat launches included, landing repeats once."""
-    return activity.launch_count(logs.startups(_records(spark, tables_dir)))
+    rows = logs.startups(_records(spark, tables_dir), distinct=False)
+    records = rows.select("kafka_partition", "kafka_offset", "log_date").distinct()
+    return activity.launch_count(records)
 
 
 def hourly_active(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -70,15 +70,19 @@ def event_batch_handler(ledger_path: str, summary_path: str):
 
     def handle(records: DataFrame, batch_id: int) -> None:
         spark = records.sparkSession
-        typed = logs.events(spread(records), distinct=True)
-        tagged = typed.select(
-            "kafka_partition",
-            "kafka_offset",
-            hour_start_utc(F.timestamp_millis(F.col("ts"))).alias("window_start"),
-            "evid",
-            "mid",
-            date_of_ms(F.col("ts")).alias("w_date"),
-        ).persist()
+        typed = logs.events(spread(records), distinct=False)
+        tagged = (
+            typed.select(
+                "kafka_partition",
+                "kafka_offset",
+                hour_start_utc(F.timestamp_millis(F.col("ts"))).alias("window_start"),
+                "evid",
+                "mid",
+                date_of_ms(F.col("ts")).alias("w_date"),
+            )
+            .distinct()
+            .persist()
+        )
         try:
             append_new_keys(spark, tagged, ledger_path, EVENT_LEDGER, ["kafka_partition", "kafka_offset"], "w_date")
             bounds = tagged.agg(F.min("w_date").alias("lo"), F.max("w_date").alias("hi")).first()
