@@ -8,6 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 REPLACEMENT_CHAR = "�"
+# A "%" not followed by two hexadecimal digits.
+_LOOSE_ESCAPE = "%(?![0-9A-Fa-f]{2})"
 
 
 def _field_pattern(name: str) -> str:
@@ -42,4 +44,6 @@ def decode_form_value(raw: Column) -> Column:
     decoded = F.try_url_decode(raw)
     explained = _count(raw, REPLACEMENT_CHAR) + _count(F.lower(raw), "%ef%bf%bd")
     valid = ~decoded.contains(REPLACEMENT_CHAR) | (_count(decoded, REPLACEMENT_CHAR) <= explained)
-    return F.when(decoded.isNotNull() & valid, decoded)
+    # the decoder also accepts a sign after "%" ("%+1"); escapes need two hex digits
+    strict = ~raw.rlike(_LOOSE_ESCAPE)
+    return F.when(decoded.isNotNull() & strict & valid, decoded)
