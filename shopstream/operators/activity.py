@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation for approximate distinct counts: the estimate is
-# within 5% of the truth with a margin of five standard deviations.
-APPROX_RSD = 0.01
+# Sketch size for approximate distinct counts: 2^14 buckets give a relative
+# standard error of about 0.8%, so a 5% bound is six standard errors away.
+# Small groups are counted exactly (the sketch keeps a list of hash coupons
+# until it grows), where a 5% bound allows no error at all.
+SKETCH_LG_K = 14
 
 
 def launch_count(startup_rows: DataFrame) -> DataFrame:
@@ -41,15 +43,16 @@ def new_entities(startup_rows: DataFrame, key: str = "mid", name: str = "new_dev
     )
 
 
-def approx_daily_active(startup_rows: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    """HyperLogLog++ estimate of distinct devices per date, for very large device counts."""
-    return startup_rows.groupBy("log_date").agg(
-        F.approx_count_distinct("mid", rsd).cast("double").alias("approx_dau")
-    )
+def distinct_estimate(column: str, lg_k: int = SKETCH_LG_K):
+    """Aggregate: HLL sketch estimate of distinct values; sketches merge map-side."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k)).cast("double")
 
 
-def approx_hourly_active(startup_rows: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    """HyperLogLog++ estimate of distinct devices per (date, hour)."""
-    return startup_rows.groupBy("log_date", "log_hour").agg(
-        F.approx_count_distinct("mid", rsd).cast("double").alias("approx_active")
-    )
+def approx_daily_active(startup_rows: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Estimated distinct devices per date, for very large device counts."""
+    return startup_rows.groupBy("log_date").agg(distinct_estimate("mid", lg_k).alias("approx_dau"))
+
+
+def approx_hourly_active(startup_rows: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Estimated distinct devices per (date, hour)."""
+    return startup_rows.groupBy("log_date", "log_hour").agg(distinct_estimate("mid", lg_k).alias("approx_active"))

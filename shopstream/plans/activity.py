@@ -369,12 +369,12 @@ def new_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_dau(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct devices per day (HyperLogLog++, 1% standard error)."""
+    """Estimated distinct devices per day (HLL sketch, about 0.8% standard error)."""
     return activity.approx_daily_active(logs.startups(_records(spark, tables_dir), distinct=False))
 
 
 def approx_hourly_active(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct devices per hour (HyperLogLog++, 1% standard error)."""
+    """Estimated distinct devices per hour (HLL sketch, about 0.8% standard error)."""
     return activity.approx_hourly_active(logs.startups(_records(spark, tables_dir), distinct=False))
 
 
