@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.config import DEFAULT_CUT, DEFAULT_REPORT_DATE, DEFAULT_ZONE, STARTUP_TOPIC, parse_instant
+from shopstream.config import DEFAULT_CUT, DEFAULT_REPORT_DATE, DEFAULT_ZONE, STARTUP_TOPIC, new_run_dir, parse_instant
 from shopstream.operators import activity, dau, logs, reports
-from shopstream.plans.dau_table import read_dau_table
+from shopstream.plans.dau_table import merge_batch, read_dau_table
 from shopstream.sources.tables import read_raw
 
 # ---------------------------------------------------------------------------
@@ -338,11 +338,25 @@ def drop_seen_devices(spark: SparkSession, tables_dir: str, cut: str = DEFAULT_C
     return dau.drop_seen(records, dau.seen_devices(earlier))
 
 
-def dau_incremental_merge(spark: SparkSession, tables_dir: str, cut: str = DEFAULT_CUT) -> DataFrame:
-    """The DAU table of the earlier batches with one new batch merged in, keys never changed."""
+def dau_incremental_merge(
+    spark: SparkSession,
+    tables_dir: str,
+    cut: str = DEFAULT_CUT,
+    table_path: str | None = None,
+    batch_id: int = 1,
+) -> DataFrame:
+    """Upsert one new batch of first startups into a DAU table holding the earlier batches.
+
+    Startups landed before ``cut`` build the table (batch 0); the rest form
+    batch ``batch_id``, whose keys not yet in the table are appended. Present
+    keys keep their row, and merging the same batch again appends nothing.
+    Returns the merged table.
+    """
+    path = table_path or f"{new_run_dir(spark, 'dau_merge')}/dau"
     earlier, batch = _split_at(spark, tables_dir, cut, distinct=False)
-    existing = dau.first_per_device(earlier)
-    return existing.unionByName(dau.merge_new_keys(existing, dau.first_per_device(batch)))
+    merge_batch(spark, dau.first_per_device(earlier), path, 0)
+    merge_batch(spark, dau.first_per_device(batch), path, batch_id)
+    return read_dau_table(spark, path)
 
 
 def launch_count(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -74,3 +74,10 @@ def test_estimates_lie_within_five_percent(spark, sf001):
     approx = {(r["log_date"], r["log_hour"]): r["approx_active"] for r in activity.approx_hourly_active(spark, sf001).collect()}
     assert hourly.keys() == approx.keys()
     assert all(abs(approx[k] - hourly[k]) <= 0.05 * hourly[k] for k in hourly)
+
+
+def test_merging_the_same_batch_twice_changes_nothing(spark, sf001, scratch_dir):
+    path = f"{scratch_dir}/dau"
+    merged = _rows(activity.dau_incremental_merge(spark, sf001, table_path=path))
+    again = _rows(activity.dau_incremental_merge(spark, sf001, table_path=path))
+    assert merged == again and sum(merged.values()) > 0
