@@ -9,7 +9,11 @@ Each micro-batch of startup-topic records is handled in ``foreachBatch``:
 5. append only the keys the DAU table does not hold yet -- the anti join reads
    just the partitions of the days in the batch -- tagging rows with the
    batch id;
-6. optionally fold the rows this batch added into the live hourly summary.
+6. optionally fold the rows this batch added into the live hourly summary;
+7. optionally compact the day that has just closed (``compact_after_days``
+   behind the newest day in the batch) into one file: a 3-second trigger
+   otherwise leaves tens of thousands of small files per day. Compaction runs
+   inside the single writer's batch, so no append can race the swap.
 
 The first batch holding a key wins, as in an event-at-a-time pipeline; a
 later, earlier-stamped record does not replace it. Every step is idempotent
@@ -19,6 +23,9 @@ last committed batch ended.
 
 from __future__ import annotations
 
+import datetime as dt
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,7 +34,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shopstream.config import new_run_dir
 from shopstream.operators import dau, logs
 from shopstream.plans.activity import DAU_ROWS_SQL
-from shopstream.plans.dau_table import merge_batch, read_dau_table
+from shopstream.plans.dau_table import compact_day, merge_batch, read_dau_table
 from shopstream.schemas import DAU_COLUMNS, DAU_LEDGER
 from shopstream.sinks.tables import ensure_checkpoint_dir, overwrite_partitions, read_partitioned
 from shopstream.sources.tables import spread, stream_table
@@ -96,12 +103,26 @@ def read_summary(spark: SparkSession, summary_path: str) -> DataFrame:
     return table.select("log_date", "log_hour", "dau", "day_total")
 
 
+def compact_closed_day(spark: SparkSession, table_path: str, newest: dt.date, lag_days: int) -> bool:
+    """Compact the DAU table's day ``lag_days`` before ``newest`` when it has several files."""
+    closed = newest - dt.timedelta(days=lag_days)
+    try:
+        files = spark.read.parquet(f"{table_path}/log_date={closed.isoformat()}").inputFiles()
+    except AnalysisException:
+        return False
+    if len(files) <= 1:
+        return False
+    compact_day(spark, table_path, closed.isoformat())
+    return True
+
+
 def dau_batch_handler(
     table_path: str,
     rejects_path: str | None = None,
     summary_path: str | None = None,
     preview_path: str | None = None,
     preview_rows: int = PREVIEW_ROWS,
+    compact_after_days: int | None = None,
 ):
     """The ``foreachBatch`` function of the DAU stream (see the module doc)."""
 
@@ -118,10 +139,13 @@ def dau_batch_handler(
                 write_batch(logs.rejected_startups(classified), rejects_path, batch_id)
             first = dau.first_per_device(parsed)
             merge_batch(spark, first, table_path, batch_id)
-            if summary_path:
+            if summary_path or compact_after_days:
                 bounds = parsed.agg(F.min("log_date").alias("lo"), F.max("log_date").alias("hi")).first()
                 if bounds is not None and bounds["lo"] is not None:
-                    refresh_summary(spark, table_path, summary_path, batch_id, (bounds["lo"], bounds["hi"]))
+                    if summary_path:
+                        refresh_summary(spark, table_path, summary_path, batch_id, (bounds["lo"], bounds["hi"]))
+                    if compact_after_days:
+                        compact_closed_day(spark, table_path, bounds["hi"], compact_after_days)
         finally:
             classified.unpersist()
 
@@ -136,9 +160,12 @@ def start_dau_stream(
     summary_path: str | None = None,
     preview_path: str | None = None,
     trigger: dict | None = None,
+    compact_after_days: int | None = None,
 ) -> StreamingQuery:
     """Start the DAU stream over a streaming DataFrame of landed topic records."""
-    handler = dau_batch_handler(table_path, rejects_path, summary_path, preview_path)
+    handler = dau_batch_handler(
+        table_path, rejects_path, summary_path, preview_path, compact_after_days=compact_after_days
+    )
     return start_batches(records, handler, checkpoint, trigger or AVAILABLE_NOW, name=None)
 
 

@@ -8,6 +8,7 @@ The device ids and times are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import json
 import os
 import time
@@ -172,3 +173,21 @@ def test_new_devices_stream_moves_a_device_to_an_earlier_late_date(spark, scratc
     run_until_drained(new_devices.start_new_devices(records, f"{run}/changes", f"{run}/checkpoint"))
     counts = {r["log_date"].isoformat(): r["new_devices"] for r in new_devices.read_new_devices(spark, f"{run}/changes").collect()}
     assert counts == {"2024-01-03": 1, "2024-01-05": 1}
+
+
+def test_closed_days_are_compacted_without_changing_rows(spark, scratch_dir):
+    landing, run = f"{scratch_dir}/landing", f"{scratch_dir}/run"
+    batches = [
+        [("a", 1, "01:00"), ("b", 1, "02:00")],
+        [("c", 1, "03:00"), ("d", 1, "04:00")],
+        [("e", 1, "05:00"), ("a", 2, "01:00")],
+        [("f", 2, "06:00"), ("g", 3, "07:00")],
+    ]
+    for i, rows in enumerate(batches):
+        _land(landing, i, rows)
+    records = stream_folder(spark, landing, "log_records", max_files_per_trigger=1)
+    query = sdau.start_dau_stream(records, f"{run}/dau", f"{run}/checkpoint", compact_after_days=1)
+    run_until_drained(query)
+    assert len(glob.glob(f"{run}/dau/log_date=2024-01-01/*.parquet")) == 1
+    assert len(glob.glob(f"{run}/dau/log_date=2024-01-02/*.parquet")) == 1
+    assert len(_keys(read_dau_table(spark, f"{run}/dau"))) == 8
