@@ -66,6 +66,34 @@ def _key_range(batch: DataFrame, column: str) -> tuple[object, object] | None:
     return row["lo"], row["hi"]
 
 
+# Up to this many distinct partition values a batch's reads list them exactly;
+# beyond it they use the values' range.
+EXACT_PARTITION_LIST = 1000
+
+
+def touched_partitions(batch: DataFrame, column: str):
+    """A filter on ``column`` selecting the table partitions a batch touches (None if empty).
+
+    A micro-batch touches few partitions (a day or a handful of hours), so their
+    values are listed exactly; a huge backfill falls back to their range.
+    """
+    values = [r[0] for r in batch.select(column).distinct().limit(EXACT_PARTITION_LIST + 1).collect()]
+    if not values:
+        return None
+    if len(values) <= EXACT_PARTITION_LIST:
+        return F.col(column).isin(values)
+    lo, hi = _key_range(batch, column)
+    return F.col(column).between(lo, hi)
+
+
+def _same_keys(left: DataFrame, right: DataFrame, keys: list[str]):
+    cond = None
+    for k in keys:
+        eq = left[k].eqNullSafe(right[k])
+        cond = eq if cond is None else cond & eq
+    return cond
+
+
 def append_new_keys(
     spark: SparkSession,
     batch: DataFrame,
@@ -76,22 +104,23 @@ def append_new_keys(
 ) -> int:
     """Upsert that keeps present keys: append the batch rows whose key is not in the table.
 
-    Only the table partitions inside the batch's ``partition_by`` range are
-    read (partition pruning), and only the key columns of those, so the cost
-    follows the days a batch touches, not the table's size. Re-running the
-    same batch appends nothing. Returns the number of rows appended.
+    Only the table partitions the batch touches are read (partition pruning),
+    and only their key columns, so the cost follows the days or hours a batch
+    touches, not the table's size. Keys match null-safely (a null key is a
+    value of its own). Re-running the same batch appends nothing. Returns the
+    number of rows appended.
     """
-    bounds = _key_range(batch, partition_by)
-    if bounds is None:
+    touched = touched_partitions(batch, partition_by)
+    if touched is None:
         return 0
-    lo, hi = bounds
-    present = read_partitioned(spark, path, schema).where(F.col(partition_by).between(lo, hi)).select(*keys)
+    present = read_partitioned(spark, path, schema).where(touched).select(*keys)
+    incoming = batch.select(*keys)
     # Narrow the table's keys to those in the batch first: with a small batch
     # adaptive execution broadcasts the batch's keys, so the table's keys are
     # scanned and probed but never shuffled; a large batch falls back to a
     # sort-merge join with the same result.
-    clashing = present.join(batch.select(*keys), on=keys, how="left_semi")
-    fresh = batch.join(clashing, on=keys, how="left_anti")
+    clashing = present.join(incoming, _same_keys(present, incoming, keys), "left_semi")
+    fresh = batch.join(clashing, _same_keys(batch, clashing, keys), "left_anti")
     fresh = fresh.select(*[f.name for f in schema.fields]).persist()
     try:
         count = fresh.count()
