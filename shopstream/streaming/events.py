@@ -1,18 +1,23 @@
 """Hourly action counts of the behaviour-event topic, kept exact as events stream in.
 
-Distinct devices per hour cannot be maintained by a streaming aggregation
-without either approximating or dropping late data, so each micro-batch:
-
-1. types its event records (cached) and tags each with its UTC hour and day;
-2. appends the records not yet in the event ledger, partitioned by day
-   (redeliveries of the at-least-once landing are recognised by
-   ``(kafka_partition, kafka_offset)`` inside the days the batch touches);
-3. recounts exactly the hours the batch touched from the ledger, keeps the
-   summary's other hours of those days, and rewrites those days of the
-   summary (at most 24 hours x actions rows per day).
-
-Nothing is dropped as late: an event arriving a day late simply touches an
-older hour. Both writes are idempotent for a replayed batch.
+Distinct devices per hour cannot be kept by a streaming aggregation without
+either approximating or dropping late data. Instead each micro-batch adds
+exact increments:
+
+1. type its event records (cached) and tag each with its UTC hour;
+2. append the records not yet in the record ledger (redeliveries of the
+   at-least-once landing are recognised by ``(kafka_partition, kafka_offset)``);
+3. append the ``(hour, action, device)`` triples of those records not yet in
+   the triple ledger;
+4. write, under the batch id, the rows the batch added to each ledger counted
+   per ``(hour, action)``: new events and new devices.
+
+The counts are the sums of these increments. Both ledgers are partitioned by
+hour and tagged with the batch id, so a batch reads only the key columns of
+the hours it touches, and finds its own rows again by ``batch_id`` (Parquet
+statistics skip every other file). Nothing is dropped as late: a record a day
+late simply adds to an older hour. A replayed batch finds its records already
+in the ledgers under its own id and rewrites the same increments.
 """
 
 from __future__ import annotations
@@ -22,29 +27,42 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopstream.config import new_run_dir
-from shopstream.functions.time import date_of_ms, hour_start_utc
+from shopstream.functions.time import date_of_ms, hour_of_ms, hour_start_utc
 from shopstream.operators import logs
-from shopstream.sinks.tables import append_new_keys, ensure_checkpoint_dir, overwrite_partitions, read_partitioned
+from shopstream.sinks.tables import append_new_keys, read_partitioned, touched_partitions
 from shopstream.sources.tables import spread, stream_table
-from shopstream.streaming.common import AVAILABLE_NOW, run_until_drained, start_batches
+from shopstream.streaming.common import AVAILABLE_NOW, run_until_drained, start_batches, write_batch
 
-EVENT_LEDGER = T.StructType(
+_BATCH = T.StructField("batch_id", T.LongType())
+_HOUR = T.StructField("w_hour", T.StringType())
+
+RECORD_LEDGER = T.StructType(
     [
         T.StructField("kafka_partition", T.IntegerType()),
         T.StructField("kafka_offset", T.LongType()),
         T.StructField("window_start", T.TimestampType()),
         T.StructField("evid", T.StringType()),
         T.StructField("mid", T.StringType()),
-        T.StructField("w_date", T.DateType()),
+        _BATCH,
+        _HOUR,
+    ]
+)
+TRIPLE_LEDGER = T.StructType(
+    [
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("evid", T.StringType()),
+        T.StructField("mid", T.StringType()),
+        _BATCH,
+        _HOUR,
     ]
 )
-HOURLY_COUNTS = T.StructType(
+INCREMENTS = T.StructType(
     [
         T.StructField("window_start", T.TimestampType()),
         T.StructField("evid", T.StringType()),
         T.StructField("events", T.LongType()),
         T.StructField("devices", T.LongType()),
-        T.StructField("w_date", T.DateType()),
+        _BATCH,
     ]
 )
 
@@ -65,7 +83,23 @@ SELECT date_trunc('hour', make_timestamp(ts * 1000)) AS window_start, evid,
 FROM ev GROUP BY 1, 2"""
 
 
-def event_batch_handler(ledger_path: str, summary_path: str):
+def _added_by(spark: SparkSession, path: str, schema: T.StructType, touched, batch_id: int) -> DataFrame:
+    return read_partitioned(spark, path, schema).where(touched & (F.col("batch_id") == batch_id))
+
+
+def _increments(new_records: DataFrame, new_triples: DataFrame) -> DataFrame:
+    events = new_records.groupBy("window_start", "evid").agg(F.count(F.lit(1)).alias("events"))
+    devices = new_triples.groupBy("window_start", "evid").agg(F.count(F.lit(1)).alias("devices"))
+    same = events["window_start"].eqNullSafe(devices["window_start"]) & events["evid"].eqNullSafe(devices["evid"])
+    return events.join(devices, same, "full_outer").select(
+        F.coalesce(events["window_start"], devices["window_start"]).alias("window_start"),
+        F.coalesce(events["evid"], devices["evid"]).alias("evid"),
+        F.coalesce(events["events"], F.lit(0)).cast("bigint").alias("events"),
+        F.coalesce(devices["devices"], F.lit(0)).cast("bigint").alias("devices"),
+    )
+
+
+def event_batch_handler(records_path: str, triples_path: str, increments_path: str):
     """The ``foreachBatch`` function of the hourly action counts."""
 
     def handle(records: DataFrame, batch_id: int) -> None:
@@ -78,55 +112,48 @@ def event_batch_handler(ledger_path: str, summary_path: str):
                 hour_start_utc(F.timestamp_millis(F.col("ts"))).alias("window_start"),
                 "evid",
                 "mid",
-                date_of_ms(F.col("ts")).alias("w_date"),
+                F.lit(batch_id).cast("bigint").alias("batch_id"),
+                F.concat(date_of_ms(F.col("ts")).cast("string"), F.lit("T"), hour_of_ms(F.col("ts"))).alias("w_hour"),
             )
             .distinct()
             .persist()
         )
         try:
-            append_new_keys(spark, tagged, ledger_path, EVENT_LEDGER, ["kafka_partition", "kafka_offset"], "w_date")
-            bounds = tagged.agg(F.min("w_date").alias("lo"), F.max("w_date").alias("hi")).first()
-            if bounds is None or bounds["lo"] is None:
+            touched = touched_partitions(tagged, "w_hour")
+            if touched is None:
                 return
-            days = F.col("w_date").between(bounds["lo"], bounds["hi"])
-            hours = tagged.select("w_date", "window_start").distinct()
-            ledger = read_partitioned(spark, ledger_path, EVENT_LEDGER).where(days)
-            recount = (
-                ledger.join(hours, on=["w_date", "window_start"], how="left_semi")
-                .groupBy("w_date", "window_start", "evid")
-                .agg(F.count(F.lit(1)).alias("events"), F.count_distinct("mid").alias("devices"))
-            )
-            kept = (
-                read_partitioned(spark, summary_path, HOURLY_COUNTS)
-                .where(days)
-                .join(hours.select("w_date").distinct(), on="w_date", how="left_semi")
-                .join(hours, on=["w_date", "window_start"], how="left_anti")
-            )
-            columns = [f.name for f in HOURLY_COUNTS.fields]
-            ensure_checkpoint_dir(spark)
-            fresh = kept.select(*columns).unionByName(recount.select(*columns)).checkpoint(eager=True)
-            overwrite_partitions(fresh, summary_path, ["w_date"])
+            append_new_keys(spark, tagged, records_path, RECORD_LEDGER, ["kafka_partition", "kafka_offset"], "w_hour")
+            new_records = _added_by(spark, records_path, RECORD_LEDGER, touched, batch_id)
+            triples = new_records.select("window_start", "evid", "mid", "batch_id", "w_hour").distinct()
+            append_new_keys(spark, triples, triples_path, TRIPLE_LEDGER, ["window_start", "evid", "mid"], "w_hour")
+            new_triples = _added_by(spark, triples_path, TRIPLE_LEDGER, touched, batch_id)
+            write_batch(_increments(new_records, new_triples), increments_path, batch_id)
         finally:
             tagged.unpersist()
 
     return handle
 
 
-def read_hourly_counts(spark: SparkSession, summary_path: str) -> DataFrame:
-    """The summary: ``(window_start, evid, events, devices)``."""
-    return read_partitioned(spark, summary_path, HOURLY_COUNTS).select("window_start", "evid", "events", "devices")
+def read_hourly_counts(spark: SparkSession, increments_path: str) -> DataFrame:
+    """The counts ``(window_start, evid, events, devices)``: the sums of every batch's increments."""
+    increments = read_partitioned(spark, increments_path, INCREMENTS)
+    return increments.groupBy("window_start", "evid").agg(
+        F.sum("events").cast("bigint").alias("events"), F.sum("devices").cast("bigint").alias("devices")
+    )
 
 
-def start_event_counts(records: DataFrame, ledger_path: str, summary_path: str, checkpoint: str, trigger: dict | None = None):
+def start_event_counts(
+    records: DataFrame, ledger_path: str, increments_path: str, checkpoint: str, trigger: dict | None = None
+):
     """Start the hourly action counts over a streaming DataFrame of landed topic records."""
-    handler = event_batch_handler(ledger_path, summary_path)
+    handler = event_batch_handler(f"{ledger_path}/records", f"{ledger_path}/triples", increments_path)
     return start_batches(records, handler, checkpoint, trigger or AVAILABLE_NOW)
 
 
 def event_hourly_action_counts(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the hourly action counts over the landed topics until drained; return the summary."""
+    """Run the hourly action counts over the landed topics until drained; return the counts."""
     run = new_run_dir(spark, "event_hourly_action_counts")
     records = stream_table(spark, tables_dir, "log_records", max_files_per_trigger)
-    query = start_event_counts(records, f"{run}/ledger", f"{run}/summary", f"{run}/checkpoint")
+    query = start_event_counts(records, f"{run}/ledger", f"{run}/increments", f"{run}/checkpoint")
     run_until_drained(query)
-    return read_hourly_counts(spark, f"{run}/summary")
+    return read_hourly_counts(spark, f"{run}/increments")

@@ -191,3 +191,38 @@ def test_closed_days_are_compacted_without_changing_rows(spark, scratch_dir):
     assert len(glob.glob(f"{run}/dau/log_date=2024-01-01/*.parquet")) == 1
     assert len(glob.glob(f"{run}/dau/log_date=2024-01-02/*.parquet")) == 1
     assert len(_keys(read_dau_table(spark, f"{run}/dau"))) == 8
+
+
+def _event_file(folder: str, index: int, rows: list[tuple[int, int, str, str, str]]) -> None:
+    """rows: (partition, offset, device, action, 'day hh:mm'); made up for the test."""
+    os.makedirs(folder, exist_ok=True)
+    records = []
+    for part, offset, mid, evid, when in rows:
+        day, hhmm = when.split(" ")
+        ts = _ms(int(day), hhmm)
+        value = {"type": "event", "mid": mid, "evid": evid, "ts": ts}
+        records.append({"topic": "app_event", "kafka_partition": part, "kafka_offset": offset,
+                        "broker_ts": dt.datetime.fromtimestamp(ts / 1000, UTC), "value": json.dumps(value)})
+    schema = pa.schema([("topic", pa.string()), ("kafka_partition", pa.int32()), ("kafka_offset", pa.int64()),
+                        ("broker_ts", pa.timestamp("us", tz="UTC")), ("value", pa.string())])
+    path = os.path.join(folder, f"batch-{index:03d}.parquet")
+    pq.write_table(pa.Table.from_pylist(records, schema=schema), path)
+    stamp = time.time() - 1000 + index
+    os.utime(path, (stamp, stamp))
+
+
+def test_event_counts_are_exact_across_redeliveries_late_events_and_replays(spark, scratch_dir):
+    from shopstream.streaming import events
+
+    landing, run = f"{scratch_dir}/landing", f"{scratch_dir}/run"
+    _event_file(landing, 0, [(0, 1, "a", "cart", "1 10:05"), (0, 2, "b", "cart", "1 10:20"), (0, 3, "a", "cart", "1 10:30")])
+    _event_file(landing, 1, [(0, 2, "b", "cart", "1 10:20"), (0, 4, "c", "cart", "1 10:40"), (1, 1, "a", "click", "1 11:00")])
+    _event_file(landing, 2, [(1, 2, "d", "cart", "1 10:50"), (1, 3, "a", "cart", "1 10:55")])
+    records = stream_folder(spark, landing, "log_records", max_files_per_trigger=1)
+    run_until_drained(events.start_event_counts(records, f"{run}/ledger", f"{run}/increments", f"{run}/checkpoint"))
+    got = {(r["window_start"].hour, r["evid"]): (r["events"], r["devices"]) for r in events.read_hourly_counts(spark, f"{run}/increments").collect()}
+    assert got == {(10, "cart"): (6, 4), (11, "click"): (1, 1)}
+    handler = events.event_batch_handler(f"{run}/ledger/records", f"{run}/ledger/triples", f"{run}/increments")
+    handler(spark.read.parquet(f"{landing}/batch-002.parquet"), 2)
+    again = {(r["window_start"].hour, r["evid"]): (r["events"], r["devices"]) for r in events.read_hourly_counts(spark, f"{run}/increments").collect()}
+    assert again == got
