@@ -42,16 +42,21 @@ def append_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: st
     df.hint("rebalance", *partition_by).write.mode("append").partitionBy(*partition_by).format(fmt).save(path)
 
 
-def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a partitioned table with a fixed schema; a missing table reads as empty."""
+def _open(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
     try:
         return spark.read.schema(schema).option("basePath", path).parquet(path)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
+            return None
         raise
 
 
+def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a partitioned table with a fixed schema; a missing table reads as empty."""
+    table = _open(spark, path, schema)
+    return table if table is not None else spark.createDataFrame([], schema)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point RDD checkpoints at the shared work root when the session has none."""
     sc = spark.sparkContext
@@ -113,14 +118,18 @@ def append_new_keys(
     touched = touched_partitions(batch, partition_by)
     if touched is None:
         return 0
-    present = read_partitioned(spark, path, schema).where(touched).select(*keys)
-    incoming = batch.select(*keys)
-    # Narrow the table's keys to those in the batch first: with a small batch
-    # adaptive execution broadcasts the batch's keys, so the table's keys are
-    # scanned and probed but never shuffled; a large batch falls back to a
-    # sort-merge join with the same result.
-    clashing = present.join(incoming, _same_keys(present, incoming, keys), "left_semi")
-    fresh = batch.join(clashing, _same_keys(batch, clashing, keys), "left_anti")
+    table = _open(spark, path, schema)
+    if table is None:
+        fresh = batch
+    else:
+        present = table.where(touched).select(*keys)
+        incoming = batch.select(*keys)
+        # Narrow the table's keys to those in the batch first: with a small
+        # batch adaptive execution broadcasts the batch's keys, so the table's
+        # keys are scanned and probed but never shuffled; a large batch falls
+        # back to a sort-merge join with the same result.
+        clashing = present.join(incoming, _same_keys(present, incoming, keys), "left_semi")
+        fresh = batch.join(clashing, _same_keys(batch, clashing, keys), "left_anti")
     fresh = fresh.select(*[f.name for f in schema.fields]).persist()
     try:
         count = fresh.count()

@@ -4,7 +4,7 @@ Distinct devices per hour cannot be kept by a streaming aggregation without
 either approximating or dropping late data. Instead each micro-batch adds
 exact increments:
 
-1. type its event records (cached) and tag each with its UTC hour;
+1. type its event records (cached) and tag each with its UTC hour and day;
 2. append the records not yet in the record ledger (redeliveries of the
    at-least-once landing are recognised by ``(kafka_partition, kafka_offset)``);
 3. append the ``(hour, action, device)`` triples of those records not yet in
@@ -13,8 +13,8 @@ exact increments:
    per ``(hour, action)``: new events and new devices.
 
 The counts are the sums of these increments. Both ledgers are partitioned by
-hour and tagged with the batch id, so a batch reads only the key columns of
-the hours it touches, and finds its own rows again by ``batch_id`` (Parquet
+day and tagged with the batch id, so a batch reads only the key columns of
+the days it touches, and finds its own rows again by ``batch_id`` (Parquet
 statistics skip every other file). Nothing is dropped as late: a record a day
 late simply adds to an older hour. A replayed batch finds its records already
 in the ledgers under its own id and rewrites the same increments.
@@ -27,14 +27,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopstream.config import new_run_dir
-from shopstream.functions.time import date_of_ms, hour_of_ms, hour_start_utc
+from shopstream.functions.time import date_of_ms, hour_start_utc
 from shopstream.operators import logs
 from shopstream.sinks.tables import append_new_keys, read_partitioned, touched_partitions
 from shopstream.sources.tables import spread, stream_table
 from shopstream.streaming.common import AVAILABLE_NOW, run_until_drained, start_batches, write_batch
 
 _BATCH = T.StructField("batch_id", T.LongType())
-_HOUR = T.StructField("w_hour", T.StringType())
+_DAY = T.StructField("w_date", T.DateType())
 
 RECORD_LEDGER = T.StructType(
     [
@@ -44,7 +44,7 @@ RECORD_LEDGER = T.StructType(
         T.StructField("evid", T.StringType()),
         T.StructField("mid", T.StringType()),
         _BATCH,
-        _HOUR,
+        _DAY,
     ]
 )
 TRIPLE_LEDGER = T.StructType(
@@ -53,7 +53,7 @@ TRIPLE_LEDGER = T.StructType(
         T.StructField("evid", T.StringType()),
         T.StructField("mid", T.StringType()),
         _BATCH,
-        _HOUR,
+        _DAY,
     ]
 )
 INCREMENTS = T.StructType(
@@ -113,19 +113,19 @@ def event_batch_handler(records_path: str, triples_path: str, increments_path: s
                 "evid",
                 "mid",
                 F.lit(batch_id).cast("bigint").alias("batch_id"),
-                F.concat(date_of_ms(F.col("ts")).cast("string"), F.lit("T"), hour_of_ms(F.col("ts"))).alias("w_hour"),
+                date_of_ms(F.col("ts")).alias("w_date"),
             )
             .distinct()
             .persist()
         )
         try:
-            touched = touched_partitions(tagged, "w_hour")
+            touched = touched_partitions(tagged, "w_date")
             if touched is None:
                 return
-            append_new_keys(spark, tagged, records_path, RECORD_LEDGER, ["kafka_partition", "kafka_offset"], "w_hour")
+            append_new_keys(spark, tagged, records_path, RECORD_LEDGER, ["kafka_partition", "kafka_offset"], "w_date")
             new_records = _added_by(spark, records_path, RECORD_LEDGER, touched, batch_id)
-            triples = new_records.select("window_start", "evid", "mid", "batch_id", "w_hour").distinct()
-            append_new_keys(spark, triples, triples_path, TRIPLE_LEDGER, ["window_start", "evid", "mid"], "w_hour")
+            triples = new_records.select("window_start", "evid", "mid", "batch_id", "w_date").distinct()
+            append_new_keys(spark, triples, triples_path, TRIPLE_LEDGER, ["window_start", "evid", "mid"], "w_date")
             new_triples = _added_by(spark, triples_path, TRIPLE_LEDGER, touched, batch_id)
             write_batch(_increments(new_records, new_triples), increments_path, batch_id)
         finally:
