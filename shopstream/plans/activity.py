@@ -325,10 +325,16 @@ def seen_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _split_at(spark: SparkSession, tables_dir: str, cut: str, distinct: bool) -> tuple[DataFrame, DataFrame]:
-    moment = parse_instant(cut)
-    rows = logs.startups(_records(spark, tables_dir), distinct=distinct, extra=("broker_ts",))
-    before = F.col("broker_ts") < F.lit(moment)
-    return rows.where(before), rows.where(~before)
+    """Startups landed before ``cut`` (earlier batches) and from ``cut`` on (the new batch).
+
+    The cut is a raw-column predicate, applied before parsing: it reaches the
+    Parquet scan and each side parses only its own records.
+    """
+    before = F.col("broker_ts") < F.lit(parse_instant(cut))
+    records = _records(spark, tables_dir)
+    earlier = logs.startups(records.where(before), distinct=distinct)
+    batch = logs.startups(records.where(~before), distinct=distinct)
+    return earlier, batch
 
 
 def drop_seen_devices(spark: SparkSession, tables_dir: str, cut: str = DEFAULT_CUT) -> DataFrame:
