@@ -181,3 +181,31 @@ def dau_by_dimension(dau_rows: DataFrame, dimensions: tuple[str, ...] = ("area",
     pairs = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).alias("value")) for d in dimensions])
     unpivoted = dau_rows.select("log_date", F.inline(pairs))
     return unpivoted.groupBy("log_date", "dimension", "value").agg(F.count(F.lit(1)).alias("devices"))
+
+
+def province_devices(dau_rows: DataFrame, provinces: DataFrame, date: str) -> DataFrame:
+    """Devices per province on ``date`` for the dashboard map, every province listed.
+
+    A device counts in the area of its first startup that day. The log's area
+    is the lower-case province name; an area that names no province, or no
+    area at all, keeps its own row with a null province. Devices are counted
+    per area first (a partial hash aggregation), so the full outer join with
+    the province list only meets one row per area.
+    """
+    day = parse_date(date)
+    per_area = (
+        dau_rows.where(F.col("log_date") == F.lit(day))
+        .groupBy("area")
+        .agg(F.count(F.lit(1)).alias("devices"))
+    )
+    names = provinces.select(
+        F.col("id").alias("province_id"), F.col("name").alias("province_name"), F.lower("name").alias("_area")
+    )
+    joined = names.join(per_area, names["_area"] == per_area["area"], "full_outer")
+    return joined.select(
+        _day(date).alias("log_date"),
+        "province_id",
+        "province_name",
+        F.coalesce(per_area["area"], names["_area"]).alias("area"),
+        F.coalesce(F.col("devices"), F.lit(0)).cast("bigint").alias("devices"),
+    )

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.config import DEFAULT_CUT, DEFAULT_REPORT_DATE, DEFAULT_ZONE, STARTUP_TOPIC, new_run_dir, parse_instant
-from shopstream.operators import activity, dau, logs, reports
+from shopstream.operators import activity, dau, items, logs, reports
 from shopstream.plans.dau_table import merge_batch, read_dau_table
-from shopstream.sources.tables import read_raw
+from shopstream.sources.tables import read_raw, read_table
 
 # ---------------------------------------------------------------------------
 # Reference SQL. STARTUPS_SQL types the startup topic: one row per distinct
@@ -264,6 +264,31 @@ WHERE NOT EXISTS (SELECT 1 FROM old o WHERE o.log_date = n.log_date AND o.mid =
 
 DAU_DATE_SCAN_SQL = DAU_ROWS_SQL + "\nSELECT * FROM dau WHERE log_date = DATE '2026-03-02'"
 
+PROVINCE_DAU_SQL = (
+    DAU_ROWS_SQL
+    + """, per_area AS (
+    SELECT area, count(*) AS devices FROM dau WHERE log_date = DATE '2026-03-02' GROUP BY area
+)
+SELECT DATE '2026-03-02' AS log_date, p.id AS province_id, p.name AS province_name,
+       COALESCE(a.area, lower(p.name)) AS area, COALESCE(a.devices, 0) AS devices
+FROM base_province p FULL OUTER JOIN per_area a ON a.area = lower(p.name)"""
+)
+
+ITEM_ACTION_RANKING_SQL = f"""
+WITH counted AS (
+    SELECT DATE '1970-01-01' + CAST(ts // 86400000 AS INTEGER) AS log_date, evid AS action, itemid,
+           count(*) AS events
+    FROM ({PARSE_EVENT_SQL}) ev
+    WHERE evid IN ('clickItem', 'addCart', 'addFavor') AND itemid IS NOT NULL
+    GROUP BY 1, 2, 3
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY log_date, action ORDER BY events DESC, itemid) AS rank
+    FROM counted
+)
+SELECT r.log_date, r.action, r.rank, r.itemid, s.sku_name, r.events
+FROM ranked r LEFT JOIN sku_info s ON s.id = r.itemid
+WHERE r.rank <= 10"""
+
 
 # ---------------------------------------------------------------------------
 # Jobs
@@ -491,3 +516,30 @@ def day_over_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dau_by_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily active devices broken down by area, os, channel and version."""
     return reports.dau_by_dimension(dau_rows(spark, tables_dir))
+
+
+def province_dau(
+    spark: SparkSession, tables_dir: str, date: str = DEFAULT_REPORT_DATE, table_path: str | None = None
+) -> DataFrame:
+    """Daily active devices per province on ``date`` for the map; unmatched areas kept apart.
+
+    From the topic, each device's first startup carries only its area through
+    the whole-row minimum; over the DAU table the date reads one partition.
+    """
+    if table_path:
+        rows = read_dau_table(spark, table_path)
+    else:
+        startups = logs.startups(_records(spark, tables_dir), distinct=False)
+        rows = dau.first_per_key(startups, dau.DAU_KEY, dau.ORDER_FIELDS, ["area"])
+    return reports.province_devices(rows, read_table(spark, tables_dir, "base_province"), date)
+
+
+def item_action_ranking(spark: SparkSession, tables_dir: str, top: int = 10) -> DataFrame:
+    """The most clicked, carted and favourited items per day, with catalog names.
+
+    Landing repeats are dropped on the narrow projection the ranking reads, so
+    the dedup shuffle carries five columns instead of the whole event.
+    """
+    rows = logs.events(_records(spark, tables_dir), distinct=False)
+    records = rows.select("kafka_partition", "kafka_offset", "ts", "evid", "itemid").distinct()
+    return items.item_action_ranking(records, read_table(spark, tables_dir, "sku_info"), top=top)

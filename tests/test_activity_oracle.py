@@ -31,6 +31,8 @@ CASES = [
     (A.cumulative_dau, A.CUMULATIVE_DAU_SQL),
     (A.day_over_day, A.DAY_OVER_DAY_SQL),
     (A.dau_by_dimension, A.DAU_BY_DIMENSION_SQL),
+    (A.province_dau, A.PROVINCE_DAU_SQL),
+    (A.item_action_ranking, A.ITEM_ACTION_RANKING_SQL),
 ]
 
 

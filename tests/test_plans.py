@@ -49,9 +49,22 @@ def test_paging_is_a_bounded_top_k(spark, sf0001):
     assert "TakeOrderedAndProject(limit=30, offset=20" in page._jdf.queryExecution().sparkPlan().toString()
 
 
+def test_item_ranking_limits_each_group_before_its_exchange(spark, sf0001):
+    plan = _plan(activity.item_action_ranking(spark, sf0001))
+    assert "WindowGroupLimit" in plan and ", Partial" in plan
+    assert "partial_count" in plan
+
+
+def test_province_counts_are_aggregated_per_area_before_the_join(spark, sf0001):
+    plan = _plan(activity.province_dau(spark, sf0001))
+    assert "partial_count" in plan and "FullOuter" in plan
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
 JOBS = [
     activity.parse_event, activity.dau_total, activity.new_devices, activity.cumulative_dau, collector.stamp_ingest_time,
     cdc.cdc_orders_typed, sales.sale_detail, sales.sale_share_stats, sales.user_sku_daily,
+    activity.province_dau, activity.item_action_ranking,
 ]
 
 

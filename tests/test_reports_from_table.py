@@ -16,6 +16,7 @@ CASES = [
     (A.dashboard_hour_series, A.DASHBOARD_HOUR_SERIES_SQL),
     (A.realtime_total_report, A.REALTIME_TOTAL_REPORT_SQL),
     (A.realtime_hours_report, A.REALTIME_HOURS_REPORT_SQL),
+    (A.province_dau, A.PROVINCE_DAU_SQL),
 ]
 
 
