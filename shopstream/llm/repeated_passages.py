@@ -5,9 +5,9 @@ first ``length`` bytes. All suffixes of a corpus are too many to sort, so only t
 that can matter are: every stretch of ``length`` bytes is known by the smallest hash
 of a short gram in it, and consecutive stretches with the same one form a run.
 Runs whose smallest gram occurs once are unique. Runs that are equal as a whole are
-settled together. Only where equal and different text meet, the suffixes of a run
-are sorted one by one. All comparisons use polynomial prefix hashes, which give the
-hash of any substring in constant time, and equal hashes are verified by a second one.
+settled together. Only where equal and different text meet, the suffixes of the runs
+with one gram are sorted. Suffixes are compared by polynomial prefix hashes, which
+give the hash of any substring in constant time, and equal ones are verified.
 """
 
 from __future__ import annotations
@@ -16,13 +16,16 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.llm.shared import PrefixHashes, cut_lineage, hash_filter, may_hold, mixed, text_chunks
+from shopstream.llm.shared import PrefixHashes, hash_filter, may_hold, mixed, stored, text_chunks
 
 LENGTH = 100
 GRAM = 32
+# Bytes of runs with one smallest gram that a task sorts alone; the suffixes of more are dealt to all tasks.
+SORTED_BYTES = 1 << 20
 
 
 def _slid(values: np.ndarray, width: int) -> np.ndarray:
@@ -72,12 +75,14 @@ def runs(offsets: np.ndarray, data: np.ndarray, length: int, gram: int) -> tuple
 
 
 def _run_rows(length: int, gram: int) -> Callable:
+    """Runs with ``place``: first stretch, number of stretches and the periodic flag in one number."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for ids, offsets, data in text_chunks(batch, 0, 1):
                 owner, first, count, least, whole, periodic = runs(offsets, data, length, gram)
-                columns = [pa.array(least.view(np.int64)), pa.array(whole.view(np.int64)), ids.take(pa.array(owner)), pa.array(first), pa.array(count.astype(np.int32)), pa.array(periodic)]
-                yield pa.RecordBatch.from_arrays(columns, ["gram", "whole", "id", "first", "count", "periodic"])
+                place = first << 32 | count << 1 | periodic
+                yield pa.RecordBatch.from_arrays([pa.array(least.view(np.int64)), pa.array(whole.view(np.int64)), ids.take(pa.array(owner)), pa.array(place)], ["gram", "whole", "id", "place"])
 
     return run
 
@@ -89,8 +94,10 @@ def _settled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held_open = False
     last = (None, None)
 
-    def found(rows: pa.RecordBatch, is_open: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([rows.column(2), rows.column(3), rows.column(4), pa.array(is_open)], ["id", "first", "count", "open"])
+    def found(rows: pa.RecordBatch, is_open: bool) -> pa.RecordBatch:
+        place = rows.column(3).to_numpy()
+        count = (place & 0xFFFFFFFF) >> 1
+        return pa.RecordBatch.from_arrays([rows.column(0), rows.column(2), pa.array(place >> 32), pa.array(count), pa.array(np.full(rows.num_rows, is_open))], ["gram", "id", "first", "count", "open"])
 
     for batch in batches:
         if not batch.num_rows:
@@ -99,57 +106,124 @@ def _settled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         new_gram = np.r_[gram[0] != last[0], gram[1:] != gram[:-1]]
         new_kind = new_gram | np.r_[whole[0] != last[1], whole[1:] != whole[:-1]]
         last = (gram[-1], whole[-1])
-        again = batch.filter(pa.array(~new_kind))
-        yield found(again, np.zeros(again.num_rows, bool))
+        yield found(batch.filter(pa.array(~new_kind)), False)
         heads = batch.filter(pa.array(new_kind))
         if not heads.num_rows:
             continue
         with_last = ~new_gram[new_kind]  # same gram as the kind before
-        with_next = np.r_[with_last[1:], False]
-        is_open = with_last | with_next | heads.column(5).to_numpy(zero_copy_only=False)
+        is_open = with_last | np.r_[with_last[1:], False] | (heads.column(3).to_numpy() & 1 == 1)
         if held is not None and (held_open or with_last[0]):
-            yield found(held, np.ones(1, bool))
+            yield found(held, True)
         held, held_open = heads.slice(heads.num_rows - 1), bool(is_open[-1])
-        before = heads.slice(0, heads.num_rows - 1).filter(pa.array(is_open[:-1]))
-        yield found(before, np.ones(before.num_rows, bool))
+        yield found(heads.slice(0, heads.num_rows - 1).filter(pa.array(is_open[:-1])), True)
     if held is not None and held_open:
-        yield found(held, np.ones(1, bool))
+        yield found(held, True)
 
 
-def _suffix_rows(length: int) -> Callable:
-    """Hash pairs of the first ``length`` bytes of every suffix that begins in an open run."""
+def _open_texts(length: int) -> Callable:
+    """The bytes of every open run."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            marks = batch.column(2)
-            row = 0
-            for ids, offsets, data in text_chunks(batch, 0, 1):
-                part = marks.slice(row, len(ids))
-                row += len(ids)
-                owner = np.repeat(np.arange(len(ids)), np.diff(part.offsets.to_numpy()))
-                first, count = (part.flatten().field(i).to_numpy().astype(np.int64) for i in (0, 1))
-                begins = offsets[owner] + first
-                place = np.repeat(begins - np.r_[0, np.cumsum(count)[:-1]], count) + np.arange(count.sum())
-                owner = np.repeat(owner, count)
-                hashes = PrefixHashes(data).of(place, place + length)
-                # The second hash reads the bytes with other values and in two halves.
-                other = PrefixHashes(data ^ np.uint8(0x55))
-                check = mixed(other.of(place, place + length // 2) * np.uint64(3) + other.of(place + length // 2, place + length))
-                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array((check >> np.uint64(32)).astype(np.int64).astype(np.int32, casting="unsafe")), ids.take(pa.array(owner)), pa.array(place - offsets[owner])], ["suffix", "check", "id", "first"])
+            for row in range(batch.num_rows):
+                marks, text = batch.column(2)[row].values, batch.column(1)[row].as_py().encode()
+                first, count = marks.field(1).to_pylist(), marks.field(2).to_pylist()
+                parts = [text[a : a + n + length - 1] for a, n in zip(first, count, strict=True)]
+                yield pa.RecordBatch.from_arrays([marks.field(0), batch.column(0).take(pa.array([row] * len(parts))), marks.field(1), pa.array(parts, pa.binary())], ["gram", "id", "first", "bytes"])
+
+    return run
+
+
+def suffixes(parts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
+    """All suffixes of at least ``length`` bytes: their part, place in it, and hash of their beginning."""
+    data = np.frombuffer(b"".join(parts), np.uint8)
+    count = np.array([len(p) - length + 1 for p in parts])
+    begins = np.r_[0, np.cumsum([len(p) for p in parts])[:-1]]
+    owner = np.repeat(np.arange(len(parts)), count)
+    within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    place = begins[owner] + within
+    return data, owner, within, place, PrefixHashes(data).of(place, place + length)
+
+
+def repeated_suffixes(parts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Part and place of every suffix whose first ``length`` bytes begin an earlier suffix too."""
+    data, owner, within, place, hashes = suffixes(parts, length)
+    order = np.argsort(hashes, kind="stable")  # a merge sort: equal beginnings stay in their order
+    same = np.flatnonzero(hashes[order[1:]] == hashes[order[:-1]]) + 1
+    window = np.lib.stride_tricks.sliding_window_view(data, length)
+    for at in range(0, len(same), 4096):
+        some = same[at : at + 4096]
+        if (window[place[order[some]]] != window[place[order[some - 1]]]).any():
+            raise ArithmeticError("two passages have one hash; run again with another PrefixHashes.BASE")
+    again = np.sort(order[same])
+    return owner[again], within[again]
+
+
+def _sorted_runs(length: int) -> Callable:
+    """Sort the suffixes of open runs, which come in order of gram and place.
+
+    Repeated stretches are given with their ``count``. Where the runs of one gram are
+    more than a task should hold, their suffixes are passed on without one.
+    """
+
+    def done(ids: list, first: list, parts: list[bytes], id_type: pa.DataType) -> pa.RecordBatch:
+        owner, within = repeated_suffixes(parts, length)
+        head = np.flatnonzero(np.r_[True, (owner[1:] != owner[:-1]) | (np.diff(within) != 1)]) if len(owner) else np.zeros(0, np.int64)
+        count = np.diff(np.r_[head, len(owner)])
+        at = np.array(first, np.int64)[owner[head]] + within[head]
+        key = mixed(at.astype(np.uint64) + owner[head].astype(np.uint64)).view(np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(key), pa.array(np.zeros(len(head), np.int64)), pa.array(ids, id_type).take(pa.array(owner[head])), pa.array(at), pa.array(count)], ["suffix", "check", "id", "first", "count"])
+
+    def passed_on(ids: list, first: list, parts: list[bytes], id_type: pa.DataType) -> pa.RecordBatch:
+        data, owner, within, place, hashes = suffixes(parts, length)
+        other = PrefixHashes(data ^ np.uint8(0x55))  # other values for the same bytes
+        check = other.of(place, place + length // 2) * np.uint64(3) + other.of(place + length // 2, place + length)
+        columns = [pa.array(hashes.view(np.int64)), pa.array(check.view(np.int64)), pa.array(ids, id_type).take(pa.array(owner)), pa.array(np.array(first, np.int64)[owner] + within), pa.nulls(len(owner), pa.int64())]
+        return pa.RecordBatch.from_arrays(columns, ["suffix", "check", "id", "first", "count"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, first, parts = [], [], []
+        gram, begin, size, begin_size, large = None, 0, 0, 0, False
+        id_type = pa.int64()
+        for batch in batches:
+            id_type = batch.column(1).type
+            for own, i, at, part in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if own != gram:
+                    if large and parts:
+                        yield passed_on(ids, first, parts, id_type)
+                    if large or size > SORTED_BYTES:
+                        if not large:
+                            yield done(ids, first, parts, id_type)
+                        ids, first, parts, size = [], [], [], 0
+                    gram, begin, begin_size, large = own, len(parts), size, False
+                ids.append(i)
+                first.append(at)
+                parts.append(part)
+                size += len(part)
+                if size - begin_size > SORTED_BYTES:  # this gram alone is too much
+                    if begin:
+                        yield done(ids[:begin], first[:begin], parts[:begin], id_type)
+                    yield passed_on(ids[begin:], first[begin:], parts[begin:], id_type)
+                    ids, first, parts, begin, size, begin_size, large = [], [], [], 0, 0, 0, True
+        if parts:
+            yield (passed_on if large else done)(ids, first, parts, id_type)
 
     return run
 
 
 def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of sorted suffixes with equal beginnings, all but the first."""
+    """Of suffixes in order of their beginnings and places, all that are not the first; finished rows stay."""
     last = (None, None)
     for batch in batches:
-        if batch.num_rows:
-            suffix, check = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+        finished = batch.column(4).is_valid()
+        yield batch.filter(finished).select(["id", "first", "count"])
+        rows = batch.filter(pc.invert(finished))
+        if rows.num_rows:
+            suffix, check = rows.column(0).to_numpy(), rows.column(1).to_numpy()
             same = np.r_[(suffix[0], check[0]) == last, (suffix[1:] == suffix[:-1]) & (check[1:] == check[:-1])]
             last = (suffix[-1], check[-1])
-            again = batch.filter(pa.array(same))
-            yield pa.RecordBatch.from_arrays([again.column(2), again.column(3), pa.array(np.ones(again.num_rows, np.int32))], ["id", "first", "count"])
+            again = rows.filter(pa.array(same))
+            yield pa.RecordBatch.from_arrays([again.column(2), again.column(3), pa.array(np.ones(again.num_rows, np.int64))], ["id", "first", "count"])
 
 
 def _cut(length: int) -> Callable:
@@ -188,11 +262,11 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, gram: int =
     """
     texts = docs.where("doc_id is not null").select(F.col("doc_id").alias("id"), F.col("text").cast("string").alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
-    found = texts.mapInArrow(_run_rows(length, gram), f"gram bigint, whole bigint, id {kind}, first bigint, count int, periodic boolean")
-    found = found.repartition("gram").sortWithinPartitions("gram", "whole", "id", "first").mapInArrow(_settled, f"id {kind}, first bigint, count int, open boolean")
-    found = cut_lineage(found)
+    found = texts.mapInArrow(_run_rows(length, gram), f"gram bigint, whole bigint, id {kind}, place bigint")
+    found = found.repartition("gram").sortWithinPartitions("gram", "whole", "id", "place").mapInArrow(_settled, f"gram bigint, id {kind}, first bigint, count bigint, open boolean")
+    found = stored(found, "repeated-runs")
 
-    unsettled = found.where("open").groupBy("id").agg(F.collect_list(F.struct("first", "count")).alias("marks"))
+    unsettled = found.where("open").groupBy("id").agg(F.collect_list(F.struct("gram", "first", "count")).alias("marks"))
     wanted = hash_filter(unsettled.select(F.xxhash64("id").alias("hash")))
 
     def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,8 +275,9 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, gram: int =
             yield rows.select(["id", "text"])
 
     some = texts.withColumn("hash", F.xxhash64("id")).mapInArrow(possible, texts.schema)
-    suffixes = some.join(unsettled, "id").select("id", "text", "marks").mapInArrow(_suffix_rows(length), f"suffix bigint, check int, id {kind}, first bigint")
-    repeated = suffixes.repartition("suffix").sortWithinPartitions("suffix", "check", "id", "first").mapInArrow(_repeated, f"id {kind}, first bigint, count int")
+    parts = some.join(unsettled, "id").select("id", "text", "marks").mapInArrow(_open_texts(length), f"gram bigint, id {kind}, first bigint, bytes binary")
+    parts = parts.repartition("gram").sortWithinPartitions("gram", "id", "first").mapInArrow(_sorted_runs(length), f"suffix bigint, check bigint, id {kind}, first bigint, count bigint")
+    repeated = parts.repartition("suffix").sortWithinPartitions("suffix", "check", "id", "first").mapInArrow(_repeated, f"id {kind}, first bigint, count bigint")
 
-    marks = found.where("not open").drop("open").unionByName(repeated).groupBy("id").agg(F.collect_list(F.struct("first", "count")).alias("marks"))
+    marks = found.where("not open").select("id", "first", "count").unionByName(repeated).groupBy("id").agg(F.collect_list(F.struct("first", "count")).alias("marks"))
     return texts.join(marks, "id", "left").select("id", "text", "marks").mapInArrow(_cut(length), f"doc_id {kind}, removed array<struct<start:bigint,end:bigint>>, kept binary")

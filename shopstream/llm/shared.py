@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.config import work_root
+from shopstream.config import new_run_dir, work_root
 
 # Bytes of text that numpy works on at a time; one longer document is taken alone.
 CHUNK_BYTES = 1 << 20
@@ -27,6 +27,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Like ``cut_lineage``, as a compressed table in the shared folder: for results with many rows."""
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def text_chunks(batch: pa.RecordBatch, id_column: int, text_column: int) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     """Yield ``(ids, offsets, utf8 bytes)`` for runs of rows of bounded size; null texts are empty."""
     ids, texts = batch.column(id_column), batch.column(text_column)
