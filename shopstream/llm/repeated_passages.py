@@ -25,7 +25,7 @@ from shopstream.llm.shared import PrefixHashes, hash_filter, may_hold, mixed, st
 LENGTH = 100
 GRAM = 32
 # Bytes of runs with one smallest gram that a task sorts alone; the suffixes of more are dealt to all tasks.
-SORTED_BYTES = 1 << 20
+SORTED_BYTES = 1 << 18
 
 
 def _slid(values: np.ndarray, width: int) -> np.ndarray:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shopstream.config import new_run_dir, work_root
 
 # Bytes of text that numpy works on at a time; one longer document is taken alone.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
