@@ -38,8 +38,7 @@ def token_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents as token shards, read them back and describe each document."""
     path = new_run_dir(spark, "token-shards")
     wavelet_tokens.write_token_shards(table(spark, tables_dir, "documents"), path, tokenizer_file("byte_bpe_50k.json"), end_id=2)
-    docs = wavelet_tokens.read_token_shards(spark, path)
-    return docs.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return wavelet_tokens.read_token_shards(spark, path, F.crc32("ids").alias("ids_crc32"))
 
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

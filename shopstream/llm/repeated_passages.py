@@ -134,52 +134,58 @@ def _open_texts(length: int) -> Callable:
     return run
 
 
-def suffixes(parts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
-    """All suffixes of at least ``length`` bytes: their part, place in it, and hash of their beginning."""
-    data = np.frombuffer(b"".join(parts), np.uint8)
-    count = np.array([len(p) - length + 1 for p in parts])
-    begins = np.r_[0, np.cumsum([len(p) for p in parts])[:-1]]
-    owner = np.repeat(np.arange(len(parts)), count)
-    within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-    place = begins[owner] + within
-    return data, owner, within, place, PrefixHashes(data).of(place, place + length)
-
-
-def repeated_suffixes(parts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Part and place of every suffix whose first ``length`` bytes begin an earlier suffix too."""
-    data, owner, within, place, hashes = suffixes(parts, length)
-    order = np.argsort(hashes, kind="stable")  # a merge sort: equal beginnings stay in their order
-    same = np.flatnonzero(hashes[order[1:]] == hashes[order[:-1]]) + 1
-    window = np.lib.stride_tricks.sliding_window_view(data, length)
-    for at in range(0, len(same), 4096):
-        some = same[at : at + 4096]
-        if (window[place[order[some]]] != window[place[order[some - 1]]]).any():
-            raise ArithmeticError("two passages have one hash; run again with another PrefixHashes.BASE")
-    again = np.sort(order[same])
-    return owner[again], within[again]
+class Suffixes:
+    """All suffixes of at least ``length`` bytes of some texts, sorted by their first ``length`` bytes.
+
+    ``owner`` and ``within`` tell the text and place of each, ``repeated`` whether an
+    earlier one begins alike.
+    """
+
+    def __init__(self, parts: list[bytes], length: int):
+        data = self.data = np.frombuffer(b"".join(parts), np.uint8)
+        count = np.array([len(p) - length + 1 for p in parts])
+        begins = np.r_[0, np.cumsum([len(p) for p in parts])[:-1]]
+        self.owner = np.repeat(np.arange(len(parts)), count)
+        self.within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+        place = self.place = begins[self.owner] + self.within
+        hashes = self.hashes = PrefixHashes(data).of(place, place + length)
+        order = np.argsort(hashes, kind="stable")  # a merge sort: equal beginnings stay in their order
+        same = np.flatnonzero(hashes[order[1:]] == hashes[order[:-1]]) + 1
+        window = np.lib.stride_tricks.sliding_window_view(data, length)
+        for at in range(0, len(same), 4096):
+            some = same[at : at + 4096]
+            if (window[place[order[some]]] != window[place[order[some - 1]]]).any():
+                raise ArithmeticError("two passages have one hash; run again with another PrefixHashes.BASE")
+        self.repeated = np.zeros(len(hashes), bool)
+        self.repeated[order[same]] = True
 
 
 def _sorted_runs(length: int) -> Callable:
     """Sort the suffixes of open runs, which come in order of gram and place.
 
     Repeated stretches are given with their ``count``. Where the runs of one gram are
-    more than a task should hold, their suffixes are passed on without one.
+    more than a task should hold, the first of its suffixes with each beginning are
+    passed on without one, to be compared across such portions.
     """
 
-    def done(ids: list, first: list, parts: list[bytes], id_type: pa.DataType) -> pa.RecordBatch:
-        owner, within = repeated_suffixes(parts, length)
+    names = ["suffix", "check", "id", "first", "count"]
+
+    def settle(ids: list, first: list, parts: list[bytes], id_type: pa.DataType, large: bool = False) -> Iterator[pa.RecordBatch]:
+        found = Suffixes(parts, length)
+        ids, first = pa.array(ids, id_type), np.array(first, np.int64)
+        owner, within = found.owner[found.repeated], found.within[found.repeated]
         head = np.flatnonzero(np.r_[True, (owner[1:] != owner[:-1]) | (np.diff(within) != 1)]) if len(owner) else np.zeros(0, np.int64)
         count = np.diff(np.r_[head, len(owner)])
-        at = np.array(first, np.int64)[owner[head]] + within[head]
-        key = mixed(at.astype(np.uint64) + owner[head].astype(np.uint64)).view(np.int64)
-        return pa.RecordBatch.from_arrays([pa.array(key), pa.array(np.zeros(len(head), np.int64)), pa.array(ids, id_type).take(pa.array(owner[head])), pa.array(at), pa.array(count)], ["suffix", "check", "id", "first", "count"])
-
-    def passed_on(ids: list, first: list, parts: list[bytes], id_type: pa.DataType) -> pa.RecordBatch:
-        data, owner, within, place, hashes = suffixes(parts, length)
-        other = PrefixHashes(data ^ np.uint8(0x55))  # other values for the same bytes
-        check = other.of(place, place + length // 2) * np.uint64(3) + other.of(place + length // 2, place + length)
-        columns = [pa.array(hashes.view(np.int64)), pa.array(check.view(np.int64)), pa.array(ids, id_type).take(pa.array(owner)), pa.array(np.array(first, np.int64)[owner] + within), pa.nulls(len(owner), pa.int64())]
-        return pa.RecordBatch.from_arrays(columns, ["suffix", "check", "id", "first", "count"])
+        at = first[owner[head]] + within[head]
+        spread = mixed(at.astype(np.uint64) + np.arange(len(at), dtype=np.uint64)).view(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(spread), pa.array(np.zeros(len(at), np.int64)), ids.take(pa.array(owner[head])), pa.array(at), pa.array(count)], names)
+        if large:
+            rest = ~found.repeated
+            owner, place = found.owner[rest], found.place[rest]
+            other = PrefixHashes(found.data ^ np.uint8(0x55))  # other values for the same bytes
+            check = other.of(place, place + length // 2) * np.uint64(3) + other.of(place + length // 2, place + length)
+            columns = [pa.array(found.hashes[rest].view(np.int64)), pa.array(check.view(np.int64)), ids.take(pa.array(owner)), pa.array(first[owner] + found.within[rest]), pa.nulls(len(owner), pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, first, parts = [], [], []
@@ -189,11 +195,8 @@ def _sorted_runs(length: int) -> Callable:
             id_type = batch.column(1).type
             for own, i, at, part in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if own != gram:
-                    if large and parts:
-                        yield passed_on(ids, first, parts, id_type)
-                    if large or size > SORTED_BYTES:
-                        if not large:
-                            yield done(ids, first, parts, id_type)
+                    if parts and (large or size > SORTED_BYTES):
+                        yield from settle(ids, first, parts, id_type, large)
                         ids, first, parts, size = [], [], [], 0
                     gram, begin, begin_size, large = own, len(parts), size, False
                 ids.append(i)
@@ -202,11 +205,11 @@ def _sorted_runs(length: int) -> Callable:
                 size += len(part)
                 if size - begin_size > SORTED_BYTES:  # this gram alone is too much
                     if begin:
-                        yield done(ids[:begin], first[:begin], parts[:begin], id_type)
-                    yield passed_on(ids[begin:], first[begin:], parts[begin:], id_type)
+                        yield from settle(ids[:begin], first[:begin], parts[:begin], id_type)
+                    yield from settle(ids[begin:], first[begin:], parts[begin:], id_type, True)
                     ids, first, parts, begin, size, begin_size, large = [], [], [], 0, 0, 0, True
         if parts:
-            yield (passed_on if large else done)(ids, first, parts, id_type)
+            yield from settle(ids, first, parts, id_type, large)
 
     return run
 

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -155,8 +155,11 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer_path: str, end_id:
     shards.write.option("compression", "none").parquet(path)
 
 
-def read_token_shards(spark: SparkSession, path: str) -> DataFrame:
-    """Read shards back: per document its ``doc_id``, ``start`` among all ids, ``n_tokens`` and ``ids``."""
+def read_token_shards(spark: SparkSession, path: str, content: Column | None = None) -> DataFrame:
+    """Read shards back: per document its ``doc_id``, ``start`` among all ids, ``n_tokens`` and ``ids``.
+
+    ``content``, an expression over ``ids``, takes the place of ``ids`` before anything is shuffled.
+    """
     shards = spark.read.parquet(path)
     kind = shards.schema["doc_ids"].dataType.elementType.simpleString()
 
@@ -172,8 +175,10 @@ def read_token_shards(spark: SparkSession, path: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array([shard.as_py()] * len(lengths), pa.int64()), owners, pa.array(starts), lengths, texts], ["shard", "doc_id", "at", "n_tokens", "ids"])
 
     docs = shards.select("shard", "doc_ids", "lengths", "matrix").mapInArrow(run, f"shard bigint, doc_id {kind}, at bigint, n_tokens bigint, ids binary")
+    content = F.col("ids") if content is None else content
+    docs = docs.select("shard", "doc_id", "at", "n_tokens", content)
     # One small row per shard: a millionth of the ids.
     before = shards.select("shard", F.coalesce(F.sum("n_tokens").over(Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"))
-    return docs.join(before, "shard").select("doc_id", (F.col("before") + F.col("at")).alias("start"), "n_tokens", "ids")
+    return docs.join(before, "shard").select("doc_id", (F.col("before") + F.col("at")).alias("start"), "n_tokens", docs.columns[-1])
 
 
