@@ -9,6 +9,7 @@ the same files. Callers may always pass an explicit folder instead.
 from __future__ import annotations
 
 import datetime as _dt
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -46,7 +47,7 @@ def new_run_dir(spark: SparkSession, name: str, base: str | None = None) -> str:
 
 def parse_date(value: str) -> _dt.date:
     """Validate a report date given as ``yyyy-MM-dd``; anything else is an error."""
-    if not isinstance(value, str) or len(value) != 10:
+    if not isinstance(value, str) or not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", value):
         raise ValueError(f"not a yyyy-MM-dd date: {value!r}")
     try:
         return _dt.date.fromisoformat(value)

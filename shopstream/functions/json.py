@@ -8,6 +8,8 @@ checks below ("a non-empty JSON string", "a JSON integer") are exact.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,13 +21,23 @@ def _path(key: str) -> str:
     return "$." + key
 
 
+# Closes the array that a text is parsed in; random, so that no text can hold it.
+_END = uuid.uuid4().hex
+
+
 def parse_object(text: Column) -> Column:
-    """VARIANT of ``text`` when it is one valid JSON object, else null.
+    """VARIANT of ``text`` when it is one valid JSON object and nothing else, else null.
 
-    Empty strings, truncated text, ``null``, arrays, scalars and objects with a
-    repeated key all give null.
+    Empty strings, truncated text, ``null``, arrays, scalars, several values and
+    objects followed by other text all give null, and so do objects with a repeated
+    key unless the session allows them (``spark.sql.variant.allowDuplicateKeys``).
+    The parser ignores what follows the first value, so the text is read as the first
+    element of an array whose second one has to be found as well.
     """
-    return F.when(text.rlike(_OBJECT_START), F.try_parse_json(text))
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    # The one-element array lets both elements be read from a single parse.
+    whole = F.filter(F.array(both), lambda v: F.try_variant_get(v, "$[1]", "string") == _END)
+    return F.when(text.rlike(_OBJECT_START), F.get(F.transform(whole, lambda v: F.variant_get(v, "$[0]", "variant")), F.lit(0)))
 
 
 def json_kind(obj: Column, key: str) -> Column:

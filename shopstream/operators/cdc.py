@@ -109,13 +109,15 @@ def after_image(after_columns: Column) -> Column:
     """Fold a row image's ``(name, value)`` list into one map.
 
     A column flagged ``is_null`` maps to null; an empty value not flagged null
-    stays ``""``. Names and values are untouched.
+    stays ``""``. Names and values are untouched; of a repeated name the last counts.
     """
     pairs = F.transform(
         after_columns,
         lambda c: F.struct(c["name"].alias("key"), F.when(~F.coalesce(c["is_null"], F.lit(False)), c["value"]).alias("value")),
     )
-    return F.map_from_entries(pairs)
+    later = lambda i: F.slice(after_columns, i + 2, F.size(after_columns))
+    last = F.filter(pairs, lambda c, i: ~F.exists(later(i), lambda other: other["name"] == c["key"]))
+    return F.map_from_entries(last)
 
 
 def typed_value(image: Column, name: str, sql_type: str) -> Column:
@@ -149,10 +151,13 @@ def typed_orders(entries: DataFrame) -> DataFrame:
     return typed.dropDuplicates(ROW_KEY)
 
 
-def order_records(entries: DataFrame) -> DataFrame:
-    """Each inserted order as one JSON object: column names to string values, SQL NULL as null."""
+def order_records(entries: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Each inserted order as one JSON object: column names to string values, SQL NULL as null.
+
+    ``extra`` names entry columns to carry along (e.g. ``execute_time``).
+    """
     rows = explode_rows(order_insert_filter(entries)).select(
-        *ROW_KEY, F.to_json(after_image(F.col("after_columns"))).alias("value")
+        *ROW_KEY, *extra, F.to_json(after_image(F.col("after_columns"))).alias("value")
     )
     return rows.dropDuplicates(ROW_KEY)
 

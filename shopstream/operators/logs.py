@@ -57,8 +57,22 @@ def _integer(key: str, sql_type: str = "bigint") -> Field:
     return key, lambda o: json_integer(o, key, sql_type)
 
 
+# Milliseconds of the years 1 to 9999; stamps in other units fall outside.
+STAMP_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
+
+
+def _stamp(key: str) -> Field:
+    """An integer that is a date in milliseconds, else null."""
+
+    def read(obj: Column) -> Column:
+        value = json_integer(obj, key)
+        return F.when(value.between(*STAMP_RANGE), value)
+
+    return key, read
+
+
 # Every usable log is a JSON object with a non-empty string mid and an integer ts.
-REQUIRED: list[Field] = [("_is_object", lambda o: o.isNotNull()), _string("mid"), _integer("ts")]
+REQUIRED: list[Field] = [("_is_object", lambda o: o.isNotNull()), _string("mid"), _stamp("ts")]
 
 
 def _usable(r: Column) -> Column:

@@ -64,31 +64,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(f"{work_root(spark)}/rdd-checkpoints")
 
 
-def _key_range(batch: DataFrame, column: str) -> tuple[object, object] | None:
-    row = batch.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
-    if row is None or row["lo"] is None:
-        return None
-    return row["lo"], row["hi"]
-
-
-# Up to this many distinct partition values a batch's reads list them exactly;
-# beyond it they use the values' range.
-EXACT_PARTITION_LIST = 1000
-
-
 def touched_partitions(batch: DataFrame, column: str):
     """A filter on ``column`` selecting the table partitions a batch touches (None if empty).
 
-    A micro-batch touches few partitions (a day or a handful of hours), so their
-    values are listed exactly; a huge backfill falls back to their range.
+    The values are days or hours, so even a backfill of years lists a few thousand.
     """
-    values = [r[0] for r in batch.select(column).distinct().limit(EXACT_PARTITION_LIST + 1).collect()]
-    if not values:
-        return None
-    if len(values) <= EXACT_PARTITION_LIST:
-        return F.col(column).isin(values)
-    lo, hi = _key_range(batch, column)
-    return F.col(column).between(lo, hi)
+    values = [r[0] for r in batch.select(column).distinct().collect()]
+    return F.col(column).isin(values) if values else None
 
 
 def _same_keys(left: DataFrame, right: DataFrame, keys: list[str]):

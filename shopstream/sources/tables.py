@@ -24,27 +24,9 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(tables_dir, name))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Give every core a share of a scan that yields fewer partitions than cores.
-
-    A Parquet row group is the smallest unit a scan splits, so a small table
-    written as one row group is read by one task. Before CPU-heavy parsing,
-    such a scan is round-robined over the session's parallelism. A large
-    table already yields many more splits than cores and is returned as is,
-    with no shuffle added.
-    """
-    try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # sessions without RDD access (Spark Connect) keep the scan as planned
-        return df
-    return df.repartition(target) if splits < target else df
-
-
 def read_raw(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Batch read of a raw landed table (logs, requests, change feed), spread for parsing."""
-    return spread(read_table(spark, tables_dir, name))
+    """Batch read of a raw landed table (logs, requests, change feed)."""
+    return read_table(spark, tables_dir, name)
 
 
 def _is_local_file(path: str) -> bool:

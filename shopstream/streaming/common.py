@@ -50,10 +50,13 @@ def run_until_drained(query: StreamingQuery) -> None:
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None, fmt: str = "parquet") -> None:
-    """Write one micro-batch's output under its own ``batch_id`` partition.
+    """Write one micro-batch's output under partitions of its stream and batch.
 
-    A replayed batch overwrites exactly what its earlier attempt wrote and
-    nothing else (dynamic partition overwrite), so outputs stay exactly-once.
+    A replayed batch overwrites exactly what its earlier attempt wrote and nothing
+    else (dynamic partition overwrite), so outputs stay exactly-once. ``stream_id`` is
+    the id kept in the checkpoint: batch numbers of a new checkpoint begin at 0 again
+    and must not replace what an older one published.
     """
-    tagged = df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    overwrite_partitions(tagged, path, [*(partition_by or []), "batch_id"], fmt=fmt)
+    stream_id = df.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or "none"
+    tagged = df.withColumns({"stream_id": F.lit(stream_id), "batch_id": F.lit(batch_id).cast("bigint")})
+    overwrite_partitions(tagged, path, [*(partition_by or []), "stream_id", "batch_id"], fmt=fmt)

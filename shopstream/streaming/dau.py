@@ -37,7 +37,7 @@ from shopstream.plans.activity import DAU_ROWS_SQL
 from shopstream.plans.dau_table import compact_day, merge_batch, read_dau_table
 from shopstream.schemas import DAU_COLUMNS, DAU_LEDGER
 from shopstream.sinks.tables import ensure_checkpoint_dir, overwrite_partitions, read_partitioned
-from shopstream.sources.tables import spread, stream_table
+from shopstream.sources.tables import stream_table
 from shopstream.streaming.common import AVAILABLE_NOW, run_until_drained, start_batches, write_batch
 
 # Reference SQL: with one micro-batch the stream's table equals the batch DAU
@@ -55,46 +55,23 @@ SUMMARY_SCHEMA = T.StructType(
         T.StructField("log_hour", T.StringType()),
         T.StructField("dau", T.LongType()),
         T.StructField("day_total", T.LongType()),
-        T.StructField("applied_batch", T.LongType()),
         T.StructField("log_date", T.DateType()),
     ]
 )
 PREVIEW_ROWS = 10
 
 
-def refresh_summary(spark: SparkSession, table_path: str, summary_path: str, batch_id: int, days: tuple) -> None:
-    """Fold the DAU rows added by ``batch_id`` into the per-date hourly summary.
+def refresh_summary(spark: SparkSession, table_path: str, summary_path: str, days: tuple) -> None:
+    """Recount the hours of the DAU table's days ``days[0]`` to ``days[1]`` into the summary.
 
-    The batch's rows are found by their ``batch_id`` (Parquet statistics skip
-    every other file) inside the touched days only. A summary day that has
-    already absorbed this batch is left alone, so a replay changes nothing.
-    The summary holds at most 24 rows per day and is rewritten per day.
+    The summary always equals the table, whoever filled it and however often a batch
+    is repeated. Only the hour column of the touched days is read, and a day's at most
+    24 rows are replaced together.
     """
-    lo, hi = days
-    added = (
-        read_partitioned(spark, table_path, DAU_LEDGER)
-        .where(F.col("log_date").between(lo, hi) & (F.col("batch_id") == batch_id))
-        .groupBy("log_date", "log_hour")
-        .agg(F.count(F.lit(1)).alias("dau"))
-    )
-    old = read_partitioned(spark, summary_path, SUMMARY_SCHEMA).where(F.col("log_date").between(lo, hi))
-    done_days = old.where(F.col("applied_batch") >= batch_id).select("log_date").distinct()
-    fresh = added.join(done_days, on="log_date", how="left_anti")
-    touched = fresh.select("log_date").distinct()
-    base = old.join(touched, on="log_date", how="left_semi").select("log_date", "log_hour", "dau")
-    merged = base.unionByName(fresh).groupBy("log_date", "log_hour").agg(F.sum("dau").cast("bigint").alias("dau"))
-    per_day = Window.partitionBy("log_date")
-    result = merged.select(
-        "log_hour",
-        "dau",
-        F.sum("dau").over(per_day).cast("bigint").alias("day_total"),
-        F.lit(batch_id).cast("bigint").alias("applied_batch"),
-        "log_date",
-    )
-    ensure_checkpoint_dir(spark)
-    frozen = result.checkpoint(eager=True)
-    if not frozen.isEmpty():
-        overwrite_partitions(frozen, summary_path, ["log_date"])
+    table = read_partitioned(spark, table_path, DAU_LEDGER).where(F.col("log_date").between(*days))
+    hours = table.groupBy("log_date", "log_hour").agg(F.count(F.lit(1)).alias("dau"))
+    total = F.sum("dau").over(Window.partitionBy("log_date")).cast("bigint").alias("day_total")
+    overwrite_partitions(hours.select("log_hour", "dau", total, "log_date"), summary_path, ["log_date"])
 
 
 def read_summary(spark: SparkSession, summary_path: str) -> DataFrame:
@@ -128,7 +105,7 @@ def dau_batch_handler(
 
     def handle(records: DataFrame, batch_id: int) -> None:
         spark = records.sparkSession
-        classified = logs.classify_startups(spread(records)).persist()
+        classified = logs.classify_startups(records).persist()
         parsed = logs.usable_startups(classified)
         try:
             preview = parsed.limit(preview_rows)
@@ -143,7 +120,7 @@ def dau_batch_handler(
                 bounds = parsed.agg(F.min("log_date").alias("lo"), F.max("log_date").alias("hi")).first()
                 if bounds is not None and bounds["lo"] is not None:
                     if summary_path:
-                        refresh_summary(spark, table_path, summary_path, batch_id, (bounds["lo"], bounds["hi"]))
+                        refresh_summary(spark, table_path, summary_path, (bounds["lo"], bounds["hi"]))
                     if compact_after_days:
                         compact_closed_day(spark, table_path, bounds["hi"], compact_after_days)
         finally:
@@ -201,4 +178,4 @@ def live_dau_counts(spark: SparkSession, tables_dir: str, max_files_per_trigger:
 def stream_preview(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the DAU stream and return what it printed: up to ten parsed startups per batch."""
     out = _run(spark, tables_dir, "stream_preview", max_files_per_trigger, preview=True)
-    return spark.read.parquet(out["preview"])
+    return spark.read.parquet(out["preview"]).drop("stream_id")

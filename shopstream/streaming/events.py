@@ -1,23 +1,17 @@
 """Hourly action counts of the behaviour-event topic, kept exact as events stream in.
 
 Distinct devices per hour cannot be kept by a streaming aggregation without
-either approximating or dropping late data. Instead each micro-batch adds
-exact increments:
+either approximating or dropping late data. Instead each micro-batch
 
-1. type its event records (cached) and tag each with its UTC hour and day;
-2. append the records not yet in the record ledger (redeliveries of the
+1. types its event records (cached) and tags each with its UTC hour and day;
+2. appends the records not yet in the record ledger (redeliveries of the
    at-least-once landing are recognised by ``(kafka_partition, kafka_offset)``);
-3. append the ``(hour, action, device)`` triples of those records not yet in
-   the triple ledger;
-4. write, under the batch id, the rows the batch added to each ledger counted
-   per ``(hour, action)``: new events and new devices.
-
-The counts are the sums of these increments. Both ledgers are partitioned by
-day and tagged with the batch id, so a batch reads only the key columns of
-the days it touches, and finds its own rows again by ``batch_id`` (Parquet
-statistics skip every other file). Nothing is dropped as late: a record a day
-late simply adds to an older hour. A replayed batch finds its records already
-in the ledgers under its own id and rewrites the same increments.
+3. appends their ``(hour, action, device)`` triples not yet in the triple ledger;
+4. counts the days it touched anew from both ledgers and replaces their counts.
+
+All tables are partitioned by day, so a batch reads only the days it touches.
+Nothing is dropped as late, and a batch that is replayed, or read again under a
+new checkpoint, finds its records in the ledgers and changes nothing.
 """
 
 from __future__ import annotations
@@ -29,9 +23,9 @@ from pyspark.sql import types as T
 from shopstream.config import new_run_dir
 from shopstream.functions.time import date_of_ms, hour_start_utc
 from shopstream.operators import logs
-from shopstream.sinks.tables import append_new_keys, read_partitioned, touched_partitions
-from shopstream.sources.tables import spread, stream_table
-from shopstream.streaming.common import AVAILABLE_NOW, run_until_drained, start_batches, write_batch
+from shopstream.sinks.tables import append_new_keys, overwrite_partitions, read_partitioned, touched_partitions
+from shopstream.sources.tables import stream_table
+from shopstream.streaming.common import AVAILABLE_NOW, run_until_drained, start_batches
 
 _BATCH = T.StructField("batch_id", T.LongType())
 _DAY = T.StructField("w_date", T.DateType())
@@ -56,13 +50,13 @@ TRIPLE_LEDGER = T.StructType(
         _DAY,
     ]
 )
-INCREMENTS = T.StructType(
+HOURLY_COUNTS = T.StructType(
     [
         T.StructField("window_start", T.TimestampType()),
         T.StructField("evid", T.StringType()),
         T.StructField("events", T.LongType()),
         T.StructField("devices", T.LongType()),
-        _BATCH,
+        _DAY,
     ]
 )
 
@@ -83,13 +77,9 @@ SELECT date_trunc('hour', make_timestamp(ts * 1000)) AS window_start, evid,
 FROM ev GROUP BY 1, 2"""
 
 
-def _added_by(spark: SparkSession, path: str, schema: T.StructType, touched, batch_id: int) -> DataFrame:
-    return read_partitioned(spark, path, schema).where(touched & (F.col("batch_id") == batch_id))
-
-
-def _increments(new_records: DataFrame, new_triples: DataFrame) -> DataFrame:
-    events = new_records.groupBy("window_start", "evid").agg(F.count(F.lit(1)).alias("events"))
-    devices = new_triples.groupBy("window_start", "evid").agg(F.count(F.lit(1)).alias("devices"))
+def _counts(records: DataFrame, triples: DataFrame) -> DataFrame:
+    events = records.groupBy("window_start", "evid").agg(F.count(F.lit(1)).alias("events"))
+    devices = triples.groupBy("window_start", "evid").agg(F.count(F.lit(1)).alias("devices"))
     same = events["window_start"].eqNullSafe(devices["window_start"]) & events["evid"].eqNullSafe(devices["evid"])
     return events.join(devices, same, "full_outer").select(
         F.coalesce(events["window_start"], devices["window_start"]).alias("window_start"),
@@ -99,12 +89,12 @@ def _increments(new_records: DataFrame, new_triples: DataFrame) -> DataFrame:
     )
 
 
-def event_batch_handler(records_path: str, triples_path: str, increments_path: str):
+def event_batch_handler(records_path: str, triples_path: str, counts_path: str):
     """The ``foreachBatch`` function of the hourly action counts."""
 
     def handle(records: DataFrame, batch_id: int) -> None:
         spark = records.sparkSession
-        typed = logs.events(spread(records), distinct=False)
+        typed = logs.events(records, distinct=False)
         tagged = (
             typed.select(
                 "kafka_partition",
@@ -123,30 +113,28 @@ def event_batch_handler(records_path: str, triples_path: str, increments_path: s
             if touched is None:
                 return
             append_new_keys(spark, tagged, records_path, RECORD_LEDGER, ["kafka_partition", "kafka_offset"], "w_date")
-            new_records = _added_by(spark, records_path, RECORD_LEDGER, touched, batch_id)
-            triples = new_records.select("window_start", "evid", "mid", "batch_id", "w_date").distinct()
+            triples = tagged.select("window_start", "evid", "mid", "batch_id", "w_date").distinct()
             append_new_keys(spark, triples, triples_path, TRIPLE_LEDGER, ["window_start", "evid", "mid"], "w_date")
-            new_triples = _added_by(spark, triples_path, TRIPLE_LEDGER, touched, batch_id)
-            write_batch(_increments(new_records, new_triples), increments_path, batch_id)
+            # Touched days are counted anew from what the ledgers hold, so neither a
+            # replay nor a new checkpoint counts anything twice or loses it.
+            counts = _counts(*(read_partitioned(spark, path, schema).where(touched) for path, schema in ((records_path, RECORD_LEDGER), (triples_path, TRIPLE_LEDGER))))
+            overwrite_partitions(counts.withColumn("w_date", date_of_ms(F.unix_millis("window_start"))), counts_path, ["w_date"])
         finally:
             tagged.unpersist()
 
     return handle
 
 
-def read_hourly_counts(spark: SparkSession, increments_path: str) -> DataFrame:
-    """The counts ``(window_start, evid, events, devices)``: the sums of every batch's increments."""
-    increments = read_partitioned(spark, increments_path, INCREMENTS)
-    return increments.groupBy("window_start", "evid").agg(
-        F.sum("events").cast("bigint").alias("events"), F.sum("devices").cast("bigint").alias("devices")
-    )
+def read_hourly_counts(spark: SparkSession, counts_path: str) -> DataFrame:
+    """The counts ``(window_start, evid, events, devices)``."""
+    return read_partitioned(spark, counts_path, HOURLY_COUNTS).drop("w_date")
 
 
 def start_event_counts(
-    records: DataFrame, ledger_path: str, increments_path: str, checkpoint: str, trigger: dict | None = None
+    records: DataFrame, ledger_path: str, counts_path: str, checkpoint: str, trigger: dict | None = None
 ):
     """Start the hourly action counts over a streaming DataFrame of landed topic records."""
-    handler = event_batch_handler(f"{ledger_path}/records", f"{ledger_path}/triples", increments_path)
+    handler = event_batch_handler(f"{ledger_path}/records", f"{ledger_path}/triples", counts_path)
     return start_batches(records, handler, checkpoint, trigger or AVAILABLE_NOW)
 
 
@@ -154,6 +142,6 @@ def event_hourly_action_counts(spark: SparkSession, tables_dir: str, max_files_p
     """Run the hourly action counts over the landed topics until drained; return the counts."""
     run = new_run_dir(spark, "event_hourly_action_counts")
     records = stream_table(spark, tables_dir, "log_records", max_files_per_trigger)
-    query = start_event_counts(records, f"{run}/ledger", f"{run}/increments", f"{run}/checkpoint")
+    query = start_event_counts(records, f"{run}/ledger", f"{run}/counts", f"{run}/checkpoint")
     run_until_drained(query)
-    return read_hourly_counts(spark, f"{run}/increments")
+    return read_hourly_counts(spark, f"{run}/counts")
