@@ -28,6 +28,9 @@ from shopstream.llm.shared import PrefixHashes, cut_lineage, hash_filter, may_ho
 
 # Documents of one candidate group that are compared with each other, or with as many others, at a time.
 BLOCK = 4096
+# Shingles that count as frequent: at most so many, each in so many texts of one batch.
+FREQUENT = 1 << 16
+FREQUENT_IN_BATCH = 8
 # Bits of the sketch whose differences bound those of the sets from below.
 SKETCH_BITS = 1024
 
@@ -97,13 +100,12 @@ class SizeClasses:
         return -(-total * self.percent // (100 + self.percent))
 
     @cache
-    def parts(self, number: int) -> tuple[int, int]:
-        """Parts for sets of a class, and how many of them stay the same at least."""
+    def parts(self, number: int) -> int:
+        """Into how many parts sets are cut for pairs whose larger set is in the class."""
         most = self.differences(2 * self.largest(number))
         mean = self.largest(number) / (most + 1)
         # Room for the parts that hold one element or none; those say too little to be listed.
-        parts = most + 1 + math.ceil(1.5 * (most + 1) * math.exp(-mean) * (1 + mean))
-        return parts, parts - most
+        return most + 1 + math.ceil(1.5 * (most + 1) * math.exp(-mean) * (1 + mean))
 
     def partners(self, size: int, number: int) -> list[tuple[int, int, int]]:
         """``(smaller, larger, overlap)`` of all similar pairs with ``size``, whose larger set is in the class."""
@@ -117,11 +119,17 @@ class SizeClasses:
         size = self.largest(number)
         if size > 64:
             return False
-        return sum(math.comb(size, overlap) for *_, overlap in self.partners(size, number)) <= self.parts(number)[0] + size
+        return sum(math.comb(size, overlap) for *_, overlap in self.partners(size, number)) <= self.parts(number) + size
 
-    def signatures(self, elements: np.ndarray) -> np.ndarray:
-        """Hashes of which any two similar sets share one."""
+    def signatures(self, elements: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+        """Hashes of which any two similar sets share one, whatever ``frequent`` holds.
+
+        Sets also differ in no more parts when frequent elements are left out, and
+        then unrelated sets with a passage in common share none. Only a set that has
+        little else lists its parts with them as well.
+        """
         own, size = self.of(len(elements)), len(elements)
+        rare = elements[frequent[np.searchsorted(frequent, elements)] != elements]
         found = []
         values = mixed(elements + np.uint64(1))
         for number in (own, own + 1):
@@ -132,16 +140,25 @@ class SizeClasses:
                     dropped = np.array([sum(map(int, x)) % (1 << 64) for x in itertools.combinations(values, size - overlap)], np.uint64)
                     found.append(mixed((whole - dropped) ^ (seed + np.uint64(1000 * a + b))))
                 continue
-            parts, same = self.parts(number)
-            # Elements are in order, so the parts are runs of them.
-            cuts = np.searchsorted(elements, _cuts(parts))
-            sums = np.diff(np.r_[np.uint64(0), np.cumsum(values, dtype=np.uint64)][cuts])
-            keys = mixed(sums ^ mixed(np.arange(parts, dtype=np.uint64) + seed))
-            small = np.diff(cuts) <= 1
-            found.append(keys if small.sum() >= same else keys[~small])
+            parts = self.parts(number)
+            # Similar sets differ in no more parts than this; the others are the same in both.
+            same = parts - self.differences(size + min(self.largest(number), 100 * size // self.percent))
+            keys, sizes = _part_keys(rare, parts, seed)
+            found.append(keys[sizes > 1])
+            if (sizes <= 1).sum() >= same:  # all parts that stay may be small, and those say little
+                keys, sizes = _part_keys(elements, parts, seed + np.uint64(1))
+                least = 2 if (sizes <= 1).sum() < same else 1 if (sizes == 0).sum() < same else 0
+                found.append(keys[sizes >= least])
         return np.concatenate(found)
 
 
+def _part_keys(elements: np.ndarray, parts: int, seed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash and the size of each part. Elements are sorted, so parts are runs of them."""
+    cuts = np.searchsorted(elements, _cuts(parts))
+    sums = np.diff(np.r_[np.uint64(0), np.cumsum(mixed(elements + np.uint64(1)), dtype=np.uint64)][cuts])
+    return mixed(sums ^ mixed(np.arange(parts, dtype=np.uint64) + seed)), np.diff(cuts)
+
+
 @cache
 def _cuts(parts: int) -> np.ndarray:
     return np.array([(i << 64) // parts for i in range(parts)] + [(1 << 64) - 1], np.uint64)
@@ -175,7 +192,26 @@ def similar_links(sets: list[np.ndarray], percent: int, left: int | None = None)
     return found
 
 
-def _candidates(size: int, percent: int) -> Callable:
+def frequent_shingles(texts: DataFrame, size: int) -> np.ndarray:
+    """Sorted hashes of the most frequent shingles, found by counts within batches of rows.
+
+    They only steer how candidates are found, never which links are. The last value
+    is the largest hash, so that a search always ends inside.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [s for _, offsets, data in text_chunks(batch, 0, 1) for s in shingle_sets(offsets, data, size)]
+            hashes, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets]), return_counts=True)
+            often = counts >= FREQUENT_IN_BATCH
+            yield pa.RecordBatch.from_arrays([pa.array(hashes[often].view(np.int64)), pa.array(counts[often].astype(np.int64))], ["hash", "n"])
+
+    counts = texts.mapInArrow(run, "hash bigint, n bigint").groupBy("hash").agg(F.sum("n").alias("n"))
+    most = counts.orderBy(F.desc("n"), "hash").limit(FREQUENT).select("hash").toPandas()["hash"]
+    return np.append(np.sort(most.to_numpy(np.int64).view(np.uint64)), np.uint64((1 << 64) - 1))
+
+
+def _candidates(size: int, percent: int, frequent: np.ndarray) -> Callable:
     """Rows ``(key, id, hub, n)``: one with the set's size, one for the whole set, one per signature.
 
     Where a batch holds a key several times, only its first row carries it; the
@@ -192,7 +228,7 @@ def _candidates(size: int, percent: int) -> Callable:
                 used = np.flatnonzero(counts)
                 whole = mixed(np.array([mixed(sets[i] ^ np.uint64(0x5BD1E995)).sum(dtype=np.uint64) for i in used], np.uint64) + counts[used].astype(np.uint64))
                 _, first, back = np.unique(whole, return_index=True, return_inverse=True)
-                lists = [classes.signatures(sets[used[i]]) for i in first]
+                lists = [classes.signatures(sets[used[i]], frequent) for i in first]
                 keys = np.concatenate([whole[first], *lists]) if len(first) else whole
                 rows = np.concatenate([used[first], np.repeat(used[first], [len(x) for x in lists])]) if len(first) else used
                 same = np.r_[np.ones(len(first), bool), np.zeros(len(keys) - len(first), bool)]
@@ -268,7 +304,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     out; rows that repeat an id count as one document.
     """
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("bigint").alias("id"), F.col("text").cast("string").alias("text"))
-    keys = texts.mapInArrow(_candidates(size, percent), "key bigint, id bigint, hub bigint, n bigint, same boolean")
+    keys = texts.mapInArrow(_candidates(size, percent, frequent_shingles(texts, size)), "key bigint, id bigint, hub bigint, n bigint, same boolean")
     lists = keys.repartition("key").sortWithinPartitions("key", "id")
     ties = lists.mapInArrow(_joined, "id bigint, hub bigint, n bigint, same boolean")
     ties = cut_lineage(ties.groupBy("id", "hub").agg(F.max("n").alias("n"), F.max("same").alias("same")))
