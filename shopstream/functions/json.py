@@ -29,8 +29,8 @@ def parse_object(text: Column) -> Column:
     """VARIANT of ``text`` when it is one valid JSON object and nothing else, else null.
 
     Empty strings, truncated text, ``null``, arrays, scalars, several values and
-    objects followed by other text all give null, and so do objects with a repeated
-    key unless the session allows them (``spark.sql.variant.allowDuplicateKeys``).
+    objects followed by other text all give null. Of a repeated key the last value
+    counts; the table readers set ``spark.sql.variant.allowDuplicateKeys`` for that.
     The parser ignores what follows the first value, so the text is read as the first
     element of an array whose second one has to be found as well.
     """
@@ -61,17 +61,12 @@ def json_integer(obj: Column, key: str, sql_type: str = "bigint") -> Column:
     )
 
 
-def object_to_map(obj_text: Column) -> Column:
-    """A JSON object's text as ``MAP<STRING, VARIANT>``; values keep type and nesting."""
-    return F.from_json(obj_text, "map<string,variant>")
-
-
-def set_key(obj_text: Column, key: str, value: Column) -> Column:
-    """JSON text of the object with ``key`` set to ``value`` (replacing any old one).
+def set_key(obj: Column, key: str, value: Column) -> Column:
+    """JSON text of the parsed object with ``key`` set to ``value`` (replacing any old one).
 
     Other keys keep their JSON values, types and nesting; ``value`` is written
     with its own SQL type (a BIGINT becomes a JSON integer).
     """
-    entries = object_to_map(obj_text)
+    entries = obj.cast("map<string,variant>")
     kept = F.map_filter(entries, lambda k, _v: k != F.lit(key))
     return F.to_json(F.map_concat(kept, F.create_map(F.lit(key), value.cast("variant"))))

@@ -69,7 +69,7 @@ def rejected_requests(requests: DataFrame) -> DataFrame:
 
 def stamp(accepted: DataFrame) -> DataFrame:
     """Sets each log's ``ts`` to its arrival time, keeping every other key and value."""
-    return accepted.withColumn("value", set_key(F.col("payload"), "ts", F.col("arrival_ms")))
+    return accepted.withColumn("value", set_key(F.col("_obj"), "ts", F.col("arrival_ms")))
 
 
 def route_topic() -> Column:

@@ -184,6 +184,14 @@ def events(records: DataFrame, distinct: bool = True) -> DataFrame:
     return rows.distinct() if distinct else rows
 
 
+def device_logs(records: DataFrame) -> DataFrame:
+    """Startups and events together, each record once: topic, coordinates, ``mid``, ``ts`` and ``itemid``."""
+    carry = ["topic", "kafka_partition", "kafka_offset"]
+    wanted = records.where(F.col("topic").isin(STARTUP_TOPIC, EVENT_TOPIC))
+    rows = _parse_once(wanted, carry, [*REQUIRED, _integer("itemid")], _usable)
+    return rows.drop("_is_object").distinct()
+
+
 def derive_date_hour(startup_rows: DataFrame, zone: str) -> DataFrame:
     """Date and two-digit hour of each startup's ``ts`` in ``zone`` (e.g. ``UTC+8``)."""
     return startup_rows.select(

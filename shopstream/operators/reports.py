@@ -1,7 +1,7 @@
 """Dashboard reports over DAU rows: totals, hourly series and breakdowns.
 
 Every report takes DAU rows (one per ``(log_date, mid)``, as in the DAU table)
-and a report date. Date filters sit directly on ``log_date``, so over the
+and a report date; totals and hourly series also take the live summary's rows. Date filters sit directly on ``log_date``, so over the
 partitioned DAU table they prune partitions, and over a computed DAU frame
 Catalyst pushes them below the first-per-device aggregation.
 """
@@ -28,10 +28,15 @@ def _yesterday(date: str) -> _dt.date:
     return parse_date(date) - _dt.timedelta(days=1)
 
 
+def _devices(rows: DataFrame) -> Column:
+    """Devices in DAU rows, one each, or in rows of the live summary, ``dau`` each."""
+    return F.coalesce(F.sum("dau" if "dau" in rows.columns else F.lit(1)), F.lit(0)).cast("bigint")
+
+
 def dau_total(dau_rows: DataFrame, date: str) -> DataFrame:
     """One row: the date and its distinct devices (0 for a date without startups)."""
     day = parse_date(date)
-    counted = dau_rows.where(F.col("log_date") == F.lit(day)).agg(F.count(F.lit(1)).alias("dau"))
+    counted = dau_rows.where(F.col("log_date") == F.lit(day)).agg(_devices(dau_rows).alias("dau"))
     return counted.select(F.lit(day).cast("date").alias("log_date"), "dau")
 
 
@@ -41,7 +46,7 @@ def dau_by_hour(dau_rows: DataFrame, date: str) -> DataFrame:
     return (
         dau_rows.where(F.col("log_date") == F.lit(day))
         .groupBy("log_hour")
-        .agg(F.count(F.lit(1)).alias("dau"))
+        .agg(_devices(dau_rows).alias("dau"))
     )
 
 
@@ -62,9 +67,10 @@ def hour_count_map(dau_rows: DataFrame, date: str) -> DataFrame:
 def _two_day_hours(dau_rows: DataFrame, date: str) -> DataFrame:
     today, yesterday = parse_date(date), _yesterday(date)
     both = dau_rows.where(F.col("log_date").isin(today, yesterday))
+    each = F.col("dau") if "dau" in dau_rows.columns else F.lit(1)
     return both.groupBy("log_hour").agg(
-        F.sum(F.when(F.col("log_date") == F.lit(today), 1)).cast("bigint").alias("today"),
-        F.sum(F.when(F.col("log_date") == F.lit(yesterday), 1)).cast("bigint").alias("yesterday"),
+        F.sum(F.when(F.col("log_date") == F.lit(today), each)).cast("bigint").alias("today"),
+        F.sum(F.when(F.col("log_date") == F.lit(yesterday), each)).cast("bigint").alias("yesterday"),
     )
 
 
@@ -97,6 +103,27 @@ def dashboard_hour_series(dau_rows: DataFrame, date: str) -> DataFrame:
     )
 
 
+def live_dashboard(summary: DataFrame) -> DataFrame:
+    """Every day's devices in total and by hour, beside the calendar day before.
+
+    Reads only the live summary, at most 24 rows a day.
+    """
+    daily = summary.groupBy("log_date").agg(_devices(summary).alias("dau"), hour_map(summary, "dau").alias("hours"))
+    before = daily.select(
+        F.date_add("log_date", 1).alias("log_date"),
+        F.col("dau").alias("yesterday_dau"),
+        F.col("hours").alias("yesterday_hours"),
+    )
+    none = F.create_map().cast("map<string,bigint>")
+    return daily.join(before, "log_date", "left").select(
+        "log_date",
+        "dau",
+        F.coalesce("yesterday_dau", F.lit(0)).cast("bigint").alias("yesterday_dau"),
+        "hours",
+        F.coalesce("yesterday_hours", none).alias("yesterday_hours"),
+    )
+
+
 def metric_cards(dau_rows: DataFrame, device_first: DataFrame, date: str) -> DataFrame:
     """Two rows ``(id, name, value)``: daily actives and new devices on ``date``.
 

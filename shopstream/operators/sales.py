@@ -195,3 +195,27 @@ def user_sku_daily(lines: DataFrame) -> DataFrame:
         F.count_distinct("order_id").alias("order_count"),
         F.sum(line_amount()).cast("decimal(28,2)").alias("order_amount"),
     )
+
+
+def bought_together(lines: DataFrame) -> DataFrame:
+    """Pairs of products that share an order, with their lift over chance.
+
+    An order's basket is its set of products, so pairs grow with the size of single
+    orders, never with how often a product sells. They are counted before the shuffle.
+    """
+    baskets = lines.groupBy("order_id").agg(F.sort_array(F.collect_set("sku_id")).alias("skus"))
+    total = baskets.agg(F.count(F.lit(1))).scalar()
+    sold = baskets.select(F.explode("skus").alias("sku")).groupBy("sku").agg(F.count(F.lit(1)).alias("n"))
+    firsts = baskets.select("skus", F.posexplode("skus").alias("at", "sku_a"))
+    later = F.slice("skus", F.col("at") + 2, F.size("skus"))
+    pairs = (
+        firsts.select("sku_a", F.explode(later).alias("sku_b"))
+        .groupBy("sku_a", "sku_b")
+        .agg(F.count(F.lit(1)).alias("orders"))
+    )
+    counted = pairs.join(sold.select(F.col("sku").alias("sku_a"), F.col("n").alias("orders_a")), "sku_a").join(
+        sold.select(F.col("sku").alias("sku_b"), F.col("n").alias("orders_b")), "sku_b"
+    )
+    # Doubles: the product of two large counts can exceed a BIGINT.
+    lift = F.col("orders").cast("double") * total / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return counted.select("sku_a", "sku_b", "orders", "orders_a", "orders_b", lift.alias("lift"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shopstream.config import DEFAULT_CUT, DEFAULT_REPORT_DATE, DEFAULT_ZONE, STARTUP_TOPIC, new_run_dir, parse_instant
 from shopstream.operators import activity, dau, items, logs, reports
-from shopstream.plans.dau_table import merge_batch, read_dau_table
+from shopstream.plans.dau_table import merge_batch, read_dau_table, read_summary
 from shopstream.sources.tables import read_raw, read_table
 
 # ---------------------------------------------------------------------------
@@ -423,53 +423,77 @@ def approx_hourly_active(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.approx_hourly_active(logs.startups(_records(spark, tables_dir), distinct=False))
 
 
-def _day_rows(spark: SparkSession, tables_dir: str, table_path: str | None) -> DataFrame:
-    """DAU rows for the reports: the DAU table when given, else computed from the topic.
+def _day_rows(
+    spark: SparkSession, tables_dir: str, table_path: str | None, summary_path: str | None = None
+) -> DataFrame:
+    """Rows for the reports: the stream's live summary or the DAU table when given, else from the topic.
 
     Reports filter on ``log_date``, which over the table is a partition filter:
     a report then reads one or two day partitions instead of every raw log.
     """
+    if summary_path:
+        return read_summary(spark, summary_path)
     if table_path:
         return read_dau_table(spark, table_path)
     return first_seen_hours(spark, tables_dir)
 
 
 def dau_total(
-    spark: SparkSession, tables_dir: str, date: str = DEFAULT_REPORT_DATE, table_path: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    date: str = DEFAULT_REPORT_DATE,
+    table_path: str | None = None,
+    summary_path: str | None = None,
 ) -> DataFrame:
     """The headline number: distinct devices with a startup on ``date``."""
-    if table_path:
-        return reports.dau_total(read_dau_table(spark, table_path), date)
+    if table_path or summary_path:
+        return reports.dau_total(_day_rows(spark, tables_dir, table_path, summary_path), date)
     rows = logs.startups(_records(spark, tables_dir), distinct=False)
     return reports.dau_total(dau.seen_devices(rows), date)
 
 
 def dau_by_hour(
-    spark: SparkSession, tables_dir: str, date: str = DEFAULT_REPORT_DATE, table_path: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    date: str = DEFAULT_REPORT_DATE,
+    table_path: str | None = None,
+    summary_path: str | None = None,
 ) -> DataFrame:
     """Devices of ``date`` by the hour each was first seen."""
-    return reports.dau_by_hour(_day_rows(spark, tables_dir, table_path), date)
+    return reports.dau_by_hour(_day_rows(spark, tables_dir, table_path, summary_path), date)
 
 
 def hour_count_map(
-    spark: SparkSession, tables_dir: str, date: str = DEFAULT_REPORT_DATE, table_path: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    date: str = DEFAULT_REPORT_DATE,
+    table_path: str | None = None,
+    summary_path: str | None = None,
 ) -> DataFrame:
     """``date``'s first-seen hourly counts as one hour-to-count map."""
-    return reports.hour_count_map(_day_rows(spark, tables_dir, table_path), date)
+    return reports.hour_count_map(_day_rows(spark, tables_dir, table_path, summary_path), date)
 
 
 def today_vs_yesterday(
-    spark: SparkSession, tables_dir: str, date: str = DEFAULT_REPORT_DATE, table_path: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    date: str = DEFAULT_REPORT_DATE,
+    table_path: str | None = None,
+    summary_path: str | None = None,
 ) -> DataFrame:
     """First-seen hourly counts of ``date`` beside the previous day's."""
-    return reports.today_vs_yesterday(_day_rows(spark, tables_dir, table_path), date)
+    return reports.today_vs_yesterday(_day_rows(spark, tables_dir, table_path, summary_path), date)
 
 
 def dashboard_hour_series(
-    spark: SparkSession, tables_dir: str, date: str = DEFAULT_REPORT_DATE, table_path: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    date: str = DEFAULT_REPORT_DATE,
+    table_path: str | None = None,
+    summary_path: str | None = None,
 ) -> DataFrame:
     """The dashboard's 24-hour chart for ``date`` and the day before."""
-    return reports.dashboard_hour_series(_day_rows(spark, tables_dir, table_path), date)
+    return reports.dashboard_hour_series(_day_rows(spark, tables_dir, table_path, summary_path), date)
 
 
 def realtime_total_report(

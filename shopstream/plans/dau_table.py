@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from shopstream.config import DEFAULT_REPORT_DATE, new_run_dir, parse_date
+from shopstream.config import DEFAULT_REPORT_DATE, STARTUP_TOPIC, new_run_dir, parse_date
 from shopstream.operators import collector, dau, logs
+from shopstream.plans.collector import read_archive, write_archive
 from shopstream.schemas import DAU_COLUMNS, DAU_LEDGER, STARTUP_FIELDS
 from shopstream.sinks.tables import (
     append_new_keys,
@@ -61,6 +63,22 @@ SELECT mid, uid, appid, area, os, ch, type, vs, log_date, log_hour, ts FROM s
 QUALIFY row_number() OVER (PARTITION BY log_date, mid ORDER BY ts, request_id) = 1"""
 
 
+SUMMARY_SCHEMA = T.StructType(
+    [
+        T.StructField("log_hour", T.StringType()),
+        T.StructField("dau", T.LongType()),
+        T.StructField("day_total", T.LongType()),
+        T.StructField("log_date", T.DateType()),
+    ]
+)
+
+
+def read_summary(spark: SparkSession, summary_path: str) -> DataFrame:
+    """The live summary: ``(log_date, log_hour, dau, day_total)``."""
+    table = read_partitioned(spark, summary_path, SUMMARY_SCHEMA)
+    return table.select("log_date", "log_hour", "dau", "day_total")
+
+
 def read_dau_table(spark: SparkSession, path: str, date: str | None = None) -> DataFrame:
     """Scan the DAU table; with ``date`` only that day's partition is listed and read."""
     table = read_partitioned(spark, path, DAU_LEDGER)
@@ -91,9 +109,30 @@ def merge_batch(spark: SparkSession, batch_first: DataFrame, path: str, batch_id
     return append_new_keys(spark, rows, path, DAU_LEDGER, dau.DAU_KEY, "log_date")
 
 
-def compact_day(spark: SparkSession, path: str, date: str, files: int = 1) -> DataFrame:
-    """Rewrite a closed day of the DAU table into ``files`` files with the same rows."""
-    day = compact_partition(spark, path, DAU_LEDGER, "log_date", parse_date(date), files)
+def rebuild_from_archive(
+    spark: SparkSession, archive_root: str, path: str, dates: tuple[str, str] | None = None
+) -> None:
+    """Rebuild the DAU table from the archive folder alone, every day or ``dates`` (first, last).
+
+    Only the folders of those days are read and only their partitions replaced. Lines do
+    not carry a message position; ties of one millisecond go to the smaller column values.
+    """
+    lines = read_archive(spark, archive_root)
+    if dates:
+        lines = lines.where(F.col("log_date").between(*[F.lit(parse_date(d)) for d in dates]))
+    records = lines.select(
+        F.lit(STARTUP_TOPIC).alias("topic"),
+        F.lit(0).alias("kafka_partition"),
+        F.lit(0).cast("bigint").alias("kafka_offset"),
+        F.col("line").alias("value"),
+    )
+    startups = logs.startups(records, distinct=False).where(F.col("type") == "startup")
+    write_dau_rows(dau.first_per_device(startups), path)
+
+
+def compact_day(spark: SparkSession, path: str, date: str) -> DataFrame:
+    """Rewrite a closed day of the DAU table into few files with the same rows."""
+    day = compact_partition(spark, path, DAU_LEDGER, "log_date", parse_date(date))
     return day.select(*DAU_COLUMNS)
 
 
@@ -156,3 +195,11 @@ def archive_dau_backfill(spark: SparkSession, tables_dir: str, table_path: str |
     first = dau.first_per_key(startups, dau.DAU_KEY, ["ts", "request_id"], [*STARTUP_FIELDS, "log_hour"])
     write_dau_rows(first, path)
     return read_dau_table(spark, path)
+
+
+def archive_dau_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive all collector traffic, then rebuild the DAU table from nothing but that archive."""
+    run = new_run_dir(spark, "archive_dau_rebuild")
+    write_archive(collector.ingest(read_raw(spark, tables_dir, "log_requests")), f"{run}/archive")
+    rebuild_from_archive(spark, f"{run}/archive", f"{run}/dau")
+    return read_dau_table(spark, f"{run}/dau")

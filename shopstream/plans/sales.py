@@ -96,6 +96,20 @@ FROM order_detail d JOIN order_info o ON o.id = d.order_id
 GROUP BY 1, 2, 3"""
 
 
+BOUGHT_TOGETHER_SQL = """
+WITH items AS (
+    SELECT DISTINCT d.order_id, d.sku_id FROM order_detail d JOIN order_info o ON o.id = d.order_id
+), sold AS (
+    SELECT sku_id, count(*) AS n FROM items GROUP BY sku_id
+), pairs AS (
+    SELECT a.sku_id AS sku_a, b.sku_id AS sku_b, count(*) AS orders
+    FROM items a JOIN items b ON a.order_id = b.order_id AND a.sku_id < b.sku_id GROUP BY 1, 2
+)
+SELECT sku_a, sku_b, orders, a.n AS orders_a, b.n AS orders_b,
+       CAST(orders AS DOUBLE) * (SELECT count(DISTINCT order_id) FROM items) / (CAST(a.n AS DOUBLE) * b.n) AS lift
+FROM pairs JOIN sold a ON a.sku_id = sku_a JOIN sold b ON b.sku_id = sku_b"""
+
+
 def _lines(spark: SparkSession, tables_dir: str, first: str | None = None, last: str | None = None) -> DataFrame:
     orders = sales.orders_in_range(read_table(spark, tables_dir, "order_info"), first, last)
     return sales.sale_lines(read_table(spark, tables_dir, "order_detail"), orders)
@@ -125,7 +139,12 @@ def sale_detail_index(
     """
     path = index_path or f"{new_run_dir(spark, 'sale_detail_index')}/sale_detail"
     first, last = dates if dates else (None, None)
-    overwrite_partitions(_wide(spark, tables_dir, _lines(spark, tables_dir, first, last)), path, ["dt"])
+    rows = _wide(spark, tables_dir, _lines(spark, tables_dir, first, last))
+    if dates:
+        # A row without an id in every rebuilt day also replaces days that have no lines any more.
+        span = F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"))
+        rows = rows.unionByName(spark.range(1).select(F.explode(span).alias("dt")), allowMissingColumns=True)
+    overwrite_partitions(rows, path, ["dt"])
     stored = read_index(spark, path)
     if dates:
         stored = stored.where(F.col("dt").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
@@ -139,7 +158,8 @@ def _hits(spark: SparkSession, tables_dir: str, date: str, keyword: str) -> Data
 
 def read_index(spark: SparkSession, index_path: str) -> DataFrame:
     """The stored sale detail index (partitioned by ``dt``)."""
-    return spark.read.schema(SALE_DETAIL_SCHEMA).option("basePath", index_path).parquet(index_path)
+    stored = spark.read.schema(SALE_DETAIL_SCHEMA).option("basePath", index_path).parquet(index_path)
+    return stored.where(F.col("order_detail_id").isNotNull())
 
 
 def _wide_hits(spark: SparkSession, tables_dir: str, date: str, keyword: str, index_path: str | None) -> DataFrame:
@@ -259,3 +279,8 @@ def sales_by_sku_name(spark: SparkSession, tables_dir: str) -> DataFrame:
 def user_sku_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Units, distinct orders and amount per user, product and day."""
     return sales.user_sku_daily(_lines(spark, tables_dir))
+
+
+def bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products bought in the same order, and how much more often than by chance."""
+    return sales.bought_together(_lines(spark, tables_dir).select("order_id", "sku_id"))

@@ -97,6 +97,16 @@ def append_new_keys(
     value of its own). Re-running the same batch appends nothing. Returns the
     number of rows appended.
     """
+    batch = batch.persist()  # read for its partitions, its keys and its rows
+    try:
+        return _append_unseen(spark, batch, path, schema, keys, partition_by)
+    finally:
+        batch.unpersist()
+
+
+def _append_unseen(
+    spark: SparkSession, batch: DataFrame, path: str, schema: StructType, keys: list[str], partition_by: str
+) -> int:
     touched = touched_partitions(batch, partition_by)
     if touched is None:
         return 0
@@ -123,10 +133,11 @@ def append_new_keys(
 
 
 def compact_partition(
-    spark: SparkSession, path: str, schema: StructType, partition_col: str, value: object, files: int = 1
+    spark: SparkSession, path: str, schema: StructType, partition_col: str, value: object
 ) -> DataFrame:
-    """Rewrite one partition of a table as ``files`` files holding the same rows.
+    """Rewrite one partition of a table as few files holding the same rows.
 
+    Adaptive execution chooses the number of files by the size of the data.
     The partition's rows are first checkpointed to the shared checkpoint
     folder, which cuts the read from the write, then swapped in by a dynamic
     partition overwrite: Spark stages the new files and replaces the partition
@@ -136,7 +147,7 @@ def compact_partition(
     if isinstance(value, str) and partition_col.endswith("date"):
         value = _dt.date.fromisoformat(value)
     rows = read_partitioned(spark, path, schema).where(F.col(partition_col) == F.lit(value))
-    frozen = rows.repartition(files).checkpoint(eager=True)
+    frozen = rows.hint("rebalance").checkpoint(eager=True)
     (
         frozen.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -19,8 +19,14 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """JSON objects may repeat a key (the last value counts); Spark's parser refuses them by default."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Batch read of a landed table with its fixed schema."""
+    accept_repeated_keys(spark)
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(tables_dir, name))
 
 
@@ -47,6 +53,7 @@ def stream_table(
     single-file table is streamed from its parent folder with a file-name
     filter, since a stream source must be a folder.
     """
+    accept_repeated_keys(spark)
     path = table_path(tables_dir, name)
     reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files_per_trigger:
@@ -60,6 +67,7 @@ def stream_folder(
     spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Stream a landing folder of Parquet files that share the schema of table ``name``."""
+    accept_repeated_keys(spark)
     reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

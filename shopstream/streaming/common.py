@@ -10,6 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopstream.sinks.tables import overwrite_partitions
 
+# Keeps the state of keyed streams on disk instead of in executor memory.
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 # Drain everything available, then stop: the mode for backfills and tests.
 AVAILABLE_NOW = {"availableNow": True}
 # The dashboard's cadence for a continuously running job.
@@ -38,7 +41,13 @@ def start_batches(
     )
     if name:
         writer = writer.queryName(name)
-    return writer.start()
+    conf = stream.sparkSession.conf
+    before = conf.get(STATE_STORE)
+    conf.set(STATE_STORE, ROCKSDB)  # a starting query copies the session's settings
+    try:
+        return writer.start()
+    finally:
+        conf.set(STATE_STORE, before)
 
 
 def run_until_drained(query: StreamingQuery) -> None:

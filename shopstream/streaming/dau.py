@@ -28,13 +28,12 @@ import datetime as dt
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from shopstream.config import new_run_dir
-from shopstream.operators import dau, logs
+from shopstream.operators import dau, logs, reports
 from shopstream.plans.activity import DAU_ROWS_SQL
-from shopstream.plans.dau_table import compact_day, merge_batch, read_dau_table
+from shopstream.plans.dau_table import compact_day, merge_batch, read_dau_table, read_summary
 from shopstream.schemas import DAU_COLUMNS, DAU_LEDGER
 from shopstream.sinks.tables import ensure_checkpoint_dir, overwrite_partitions, read_partitioned
 from shopstream.sources.tables import stream_table
@@ -50,14 +49,18 @@ SELECT log_date, log_hour, count(*) AS dau,
 FROM dau GROUP BY log_date, log_hour"""
 )
 
-SUMMARY_SCHEMA = T.StructType(
-    [
-        T.StructField("log_hour", T.StringType()),
-        T.StructField("dau", T.LongType()),
-        T.StructField("day_total", T.LongType()),
-        T.StructField("log_date", T.DateType()),
-    ]
+LIVE_DASHBOARD_SQL = (
+    DAU_ROWS_SQL
+    + """, hourly AS (
+    SELECT log_date, log_hour, count(*) AS n FROM dau GROUP BY ALL
+), daily AS (
+    SELECT log_date, CAST(sum(n) AS BIGINT) AS dau, map(list(log_hour ORDER BY log_hour), list(n ORDER BY log_hour)) AS hours
+    FROM hourly GROUP BY log_date
+)
+SELECT t.log_date, t.dau, coalesce(y.dau, 0) AS yesterday_dau, t.hours, coalesce(y.hours, MAP {}) AS yesterday_hours
+FROM daily t LEFT JOIN daily y ON y.log_date = t.log_date - 1"""
 )
+
 PREVIEW_ROWS = 10
 
 
@@ -74,12 +77,6 @@ def refresh_summary(spark: SparkSession, table_path: str, summary_path: str, day
     overwrite_partitions(hours.select("log_hour", "dau", total, "log_date"), summary_path, ["log_date"])
 
 
-def read_summary(spark: SparkSession, summary_path: str) -> DataFrame:
-    """The live summary: ``(log_date, log_hour, dau, day_total)``."""
-    table = read_partitioned(spark, summary_path, SUMMARY_SCHEMA)
-    return table.select("log_date", "log_hour", "dau", "day_total")
-
-
 def compact_closed_day(spark: SparkSession, table_path: str, newest: dt.date, lag_days: int) -> bool:
     """Compact the DAU table's day ``lag_days`` before ``newest`` when it has several files."""
     closed = newest - dt.timedelta(days=lag_days)
@@ -103,9 +100,14 @@ def dau_batch_handler(
 ):
     """The ``foreachBatch`` function of the DAU stream (see the module doc)."""
 
+    compacted_for: set[dt.date] = set()
+
     def handle(records: DataFrame, batch_id: int) -> None:
         spark = records.sparkSession
-        classified = logs.classify_startups(records).persist()
+        classified = logs.classify_startups(records)
+        # Only rejects are stored with their text.
+        text = F.when(F.col("reason").isNotNull(), F.col("value"))
+        classified = classified.withColumn("value", text).persist()
         parsed = logs.usable_startups(classified)
         try:
             preview = parsed.limit(preview_rows)
@@ -121,7 +123,9 @@ def dau_batch_handler(
                 if bounds is not None and bounds["lo"] is not None:
                     if summary_path:
                         refresh_summary(spark, table_path, summary_path, (bounds["lo"], bounds["hi"]))
-                    if compact_after_days:
+                    # Once a day: late records do not make each batch rewrite a closed day.
+                    if compact_after_days and bounds["hi"] not in compacted_for:
+                        compacted_for.add(bounds["hi"])
                         compact_closed_day(spark, table_path, bounds["hi"], compact_after_days)
         finally:
             classified.unpersist()
@@ -175,6 +179,12 @@ def live_dau_counts(spark: SparkSession, tables_dir: str, max_files_per_trigger:
     return read_summary(spark, out["summary"])
 
 
+def live_dashboard(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run the DAU stream with its live summary; return each day's totals and hours from the summary alone."""
+    out = _run(spark, tables_dir, "live_dashboard", max_files_per_trigger, summary=True)
+    return reports.live_dashboard(read_summary(spark, out["summary"]))
+
+
 def stream_preview(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the DAU stream and return what it printed: up to ten parsed startups per batch."""
     out = _run(spark, tables_dir, "stream_preview", max_files_per_trigger, preview=True)

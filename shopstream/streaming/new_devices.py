@@ -10,10 +10,10 @@ restart neither forgets devices nor counts a batch twice.
 
 This is the one place a Python function runs per key: Spark's built-in
 aggregations cannot emit the retraction of a device's old date. Only
-``(mid, log_date)`` pairs reach Python, Arrow-batched, and each input partition
+``(mid, log_date)`` pairs reach Python, Arrow-batched, and each Arrow batch
 first keeps just its earliest date per device (a map-side combine), so a device
 sending a third of all startups reaches the state function as at most one row
-per input partition.
+per Arrow batch, and nothing is held between batches.
 """
 
 from __future__ import annotations
@@ -60,15 +60,10 @@ def first_date_changes(key: tuple, batches: Iterator[pd.DataFrame], state: Group
 
 
 def earliest_per_device(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Map-side combine: each device's earliest date within one input partition."""
-    best = None
+    """Map-side combine: each device's earliest date within one Arrow batch."""
     for pdf in batches:
-        if not len(pdf):
-            continue
-        low = pdf.groupby("mid", sort=False)["log_date"].min()
-        best = low if best is None else pd.concat([best, low]).groupby(level=0, sort=False).min()
-    if best is not None and len(best):
-        yield best.rename("log_date").rename_axis("mid").reset_index()
+        if len(pdf):
+            yield pdf.groupby("mid", sort=False, as_index=False)["log_date"].min()
 
 
 def new_device_changes(records: DataFrame) -> DataFrame:
