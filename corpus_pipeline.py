@@ -2,6 +2,10 @@
 
 Every stage takes what the one before it kept. ``run`` stores each result in the
 shared folder and reads it back, so a later failure never repeats earlier stages.
+
+Rows are told apart by ``corpus_row``, a stored number that the first stage gives
+each of them. Rows without a ``doc_id`` and rows that repeat one are therefore
+documents like any other; equal texts under one ``doc_id`` are copies.
 """
 
 from __future__ import annotations
@@ -11,26 +15,50 @@ from pyspark.sql import functions as F
 
 from shopstream.config import new_run_dir
 from shopstream.llm import decontamination, exact_packing, jaccard_join, pairwise_quality, personal_data
-from shopstream.llm.shared import table
+from shopstream.llm.shared import stored, table
 from shopstream.llm.word_tokens import tokenizer_file
 
+# The column that numbers the rows.
+ROW = "corpus_row"
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each row, stored so that it never changes; rows that have one keep it."""
+    return docs if ROW in docs.columns else stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "corpus-rows")
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    """The texts under their rows' numbers, for operators that go by ``doc_id``."""
+    return docs.select(F.col(ROW).alias("doc_id"), "text")
+
+
+def _rows(found: DataFrame) -> DataFrame:
+    return found.select(F.col("doc_id").alias(ROW))
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality model accepts."""
-    scores = pairwise_quality.score_quality(docs, table(spark, tables_dir, "labels"))
-    return docs.join(scores.where("accepted").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    docs = numbered(docs)
+    labels = table(spark, tables_dir, "labels").select("doc_id", "quality").distinct()
+    labels = docs.select("doc_id", ROW).join(labels, "doc_id").select(F.col(ROW).alias("doc_id"), "quality")
+    scores = pairwise_quality.score_quality(_texts(docs), labels)
+    return docs.join(_rows(scores.where("accepted")), ROW, "left_semi").select(docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The first document of every group that shares 80 % of its five-word shingles."""
-    groups = jaccard_join.near_duplicates(docs, size=5, percent=80)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """The document with the smallest ``doc_id`` of every group that shares 80 % of its five-word shingles."""
+    docs = numbered(docs)
+    groups = jaccard_join.near_duplicates(_texts(docs), size=5, percent=80).select(F.col("doc_id").alias(ROW), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)
+    first = groups.join(docs.select("doc_id", ROW), ROW).groupBy("component_id").agg(F.min_by(ROW, order).alias(ROW))
+    return docs.join(first, ROW, "left_semi").select(docs.columns)
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without a passage of the benchmark."""
-    found = decontamination.find_contamination(docs, table(spark, tables_dir, "benchmark"))
-    return docs.join(found.where(F.size("spans") > 0).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    docs = numbered(docs)
+    found = decontamination.find_contamination(_texts(docs), table(spark, tables_dir, "benchmark"))
+    return docs.join(_rows(found.where(F.size("spans") > 0)), ROW, "left_anti").select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
