@@ -67,9 +67,18 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The place of every token piece in training sequences of 2048 tokens."""
-    pieces = exact_packing.token_pieces(docs, tokenizer_file("word_bpe_49k.json"), end_id=0)
-    return exact_packing.pack(pieces.select("doc_id", "piece", "start", (F.length("ids") / 4).cast("bigint").alias("length")))
+    """The tokens of training sequences of 2048, one row per piece of a document.
+
+    ``ids`` (little-endian unsigned 32-bit) stand in sequence ``sequence_id`` from token
+    ``offset`` on; a sequence is its pieces' ids in that order.
+    """
+    docs = numbered(docs)
+    owned = docs.select(F.struct("doc_id", ROW).alias("doc_id"), "text")
+    pieces = exact_packing.token_pieces(owned, tokenizer_file("word_bpe_49k.json"), end_id=0)
+    pieces = stored(pieces.select("doc_id.*", "piece", "start", (F.length("ids") / 4).cast("bigint").alias("length"), "ids"), "corpus-pieces")
+    # Places are found without the tokens, which are then moved only once.
+    places = exact_packing.pack(pieces.select(ROW, "piece", "length")).drop("length")
+    return pieces.join(places, [ROW, "piece"]).select("doc_id", ROW, "piece", "start", "length", "sequence_id", "offset", "ids")
 
 
 STAGES = [

@@ -7,6 +7,7 @@ import random
 import pytest
 
 import corpus_pipeline
+from shopstream.llm.word_tokens import encoder, tokenizer_file
 
 
 @pytest.fixture()
@@ -35,3 +36,18 @@ def test_every_row_is_judged_by_itself(spark, corpus):
     assert found(docs) == sorted(good, key=str)
     docs = corpus_pipeline.drop_leaked(spark, docs, folder)
     assert found(docs) == sorted((row for row in good if row[1] != leaked), key=str)
+
+
+def test_packed_sequences_hold_all_tokens(spark, corpus):
+    folder, rows, *_ = corpus
+    long = " ".join(text for _, text in rows)  # cut into several pieces
+    docs = spark.createDataFrame([*rows, (None, long), (5, None)], "doc_id long, text string")
+    encode = encoder(tokenizer_file("word_bpe_49k.json"), False).encode
+    sequences, documents = {}, {}
+    for row in sorted(corpus_pipeline.pack_sequences(spark, docs, folder).collect(), key=lambda r: (r.sequence_id, r.offset)):
+        assert row.offset * 4 == len(sequences.setdefault(row.sequence_id, bytearray())) and row.length * 4 == len(row.ids)
+        sequences[row.sequence_id] += row.ids
+        documents.setdefault((row.doc_id, row.corpus_row), {})[row.start] = bytes(row.ids)
+    assert max(map(len, sequences.values())) <= 4 * 2048
+    found = [(doc_id, b"".join(ids for _, ids in sorted(pieces.items()))) for (doc_id, _), pieces in documents.items()]
+    assert sorted(found, key=str) == sorted(((i, encode(text or "") + bytes(4)) for i, text in [*rows, (None, long), (5, None)]), key=str)
