@@ -6,7 +6,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.config import new_run_dir
-from shopstream.llm import decontamination, exact_packing, jaccard_join, main_text, pairwise_quality, personal_data, repeated_passages, url_rules, vector_search, wavelet_tokens
+from shopstream.llm import (
+    decontamination,
+    exact_packing,
+    jaccard_join,
+    main_text,
+    pairwise_quality,
+    personal_data,
+    ranked_search,
+    repeated_passages,
+    secret_scan,
+    url_rules,
+    vector_search,
+    wavelet_tokens,
+    whitening,
+)
 from shopstream.llm.shared import table
 from shopstream.llm.word_tokens import tokenizer_file
 
@@ -90,6 +104,26 @@ def personal_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tagged.select("doc_id", *counts, F.sha2(places(strict), 256).alias("base_sha256"), places(F.col("personal")).alias("spans"))
 
 
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and places of keys, tokens and passwords in every document."""
+    tagged = secret_scan.tag_secrets(table(spark, tables_dir, "documents").select("doc_id", "text"))
+    places = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    base = F.filter("secrets", lambda s: s["kind"].isin(*secret_scan.PATTERN_KINDS))
+    kinds = F.transform("secrets", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("bigint").alias(f"n_{kind}") for kind in secret_scan.PATTERN_KINDS]
+    return tagged.select("doc_id", *counts, F.sha2(places(base), 256).alias("base_sha256"), places(F.col("secrets")).alias("spans"))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that answer each benchmark item best."""
+    return ranked_search.rank_documents(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"), k=10)
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored vector in the 16 strongest uncorrelated components."""
+    return whitening.whiten(table(spark, tables_dir, "embeddings").select("vec_id", F.col("embedding").alias("vector")), components=16)
+
+
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 90 % of their three-word shingles."""
     return jaccard_join.near_duplicates(table(spark, tables_dir, "documents"), size=3, percent=90)
