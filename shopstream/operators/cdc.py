@@ -36,6 +36,9 @@ ORDER_COLUMNS = [
     ("operate_time", "timestamp"),
 ]
 
+# The same columns in a copy of the table, whose keys are all 64-bit.
+MIRROR_COLUMNS = [(name, "bigint" if name == "province_id" else sql_type) for name, sql_type in ORDER_COLUMNS]
+
 
 def _row_count() -> Column:
     return F.when(F.col("row_changes").isNotNull(), F.size("row_changes")).cast("int")
@@ -168,3 +171,21 @@ def order_totals_hourly(typed: DataFrame) -> DataFrame:
     return dated.groupBy(hour_start_utc(F.col("create_time")).alias("hour_start")).agg(
         F.count(F.lit(1)).alias("orders"), F.sum("total_amount").alias("amount")
     )
+
+
+def order_states(entries: DataFrame, database: str = SUBSCRIBED_DATABASE, table: str = ORDER_TABLE) -> DataFrame:
+    """What each changed row of the order table says about an order, with its place in the feed.
+
+    A row first removes the order of its before image (``stored`` false, only the id set),
+    then stores its after image. An image without a readable id says nothing.
+    """
+    changed = _rowdata(entries, database).where(
+        F.col("decode_error").isNull() & (F.col("table_name") == table) & F.col("event_type").isin("INSERT", "UPDATE", "DELETE")
+    )
+    rows = changed.select(*ENTRY_KEY, F.posexplode("row_changes").alias("row_index", "_change")).select(
+        *ENTRY_KEY, "row_index", after_image(F.col("_change.before_columns")).alias("_before"), after_image(F.col("_change.after_columns")).alias("_after")
+    )
+    removed = F.struct(*[(typed_value(F.col("_before"), n, t) if n == "id" else F.lit(None).cast(t)).alias(n) for n, t in MIRROR_COLUMNS], F.lit(False).alias("stored"))
+    stored = F.struct(*[typed_value(F.col("_after"), n, t).alias(n) for n, t in MIRROR_COLUMNS], F.lit(True).alias("stored"))
+    states = rows.select(*ROW_KEY, F.inline(F.array(removed, stored))).where(F.col("id").isNotNull())
+    return states.select(*[name for name, _ in MIRROR_COLUMNS], *ROW_KEY, "stored")

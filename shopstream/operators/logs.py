@@ -184,6 +184,17 @@ def events(records: DataFrame, distinct: bool = True) -> DataFrame:
     return rows.distinct() if distinct else rows
 
 
+def item_actions(records: DataFrame) -> DataFrame:
+    """What users do with items: every event that names a user, an item and an integer ``ts``.
+
+    Repeats of a record are kept; they carry the same coordinates.
+    """
+    carry = ["kafka_partition", "kafka_offset"]
+    fields = [_string("mid"), _string("uid"), _string("evid"), _integer("itemid"), _integer("ts")]
+    keep = lambda r: (r["mid"] != "") & r["uid"].isNotNull() & r["itemid"].isNotNull() & r["ts"].isNotNull()
+    return _parse_once(records.where(F.col("topic") == EVENT_TOPIC), carry, fields, keep)
+
+
 def device_logs(records: DataFrame) -> DataFrame:
     """Startups and events together, each record once: topic, coordinates, ``mid``, ``ts`` and ``itemid``."""
     carry = ["topic", "kafka_partition", "kafka_offset"]

@@ -6,6 +6,14 @@ batch read of the same folder agree, and a malformed file cannot change types.
 
 from pyspark.sql import types as T
 
+_SQL_TYPES = {"bigint": T.LongType(), "int": T.IntegerType(), "string": T.StringType(), "boolean": T.BooleanType(), "timestamp": T.TimestampType(), "date": T.DateType(), "decimal(16,2)": T.DecimalType(16, 2)}
+
+
+def columns(**types: str) -> T.StructType:
+    """A schema from column names and their SQL types; unlike DDL text it needs no session."""
+    return T.StructType([T.StructField(name, _SQL_TYPES[sql_type]) for name, sql_type in types.items()])
+
+
 _COLUMN_IMAGE = T.ArrayType(
     T.StructType(
         [
