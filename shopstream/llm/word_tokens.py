@@ -8,12 +8,14 @@ and the library runs only for words that a worker has not met yet.
 from __future__ import annotations
 
 import os
+import re
 import unicodedata
 from array import array
 
 # Words, and as many word cores, that one Python worker remembers.
 REMEMBERED = 500_000
 _TAIL = ".,!?;:#$%&*|"
+_OTHER_SPACE = {chr(c) for c in range(0x3001) if chr(c).isspace()} - {" ", "\n"}
 _ENCODERS: dict[tuple[str, bool], "TextEncoder"] = {}
 
 
@@ -55,7 +57,10 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        # Texts with one of these go to the library whole: the beginnings of its special
+        # tokens, and white space other than blanks and line ends.
+        special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.marks = {re.match(r"[^A-Za-z]+", token)[0] if not token[:1].isalpha() else token for token in special if token} | _OTHER_SPACE
         self.keeps_space = keeps_space
         self.merge = self.tokenizer.model.tokenize
         self.cores = _Words(self._core)
@@ -70,7 +75,10 @@ class TextEncoder:
         if not letters.isalpha():
             return self.whole(core)
         if not self.keeps_space:
-            core = core.lower() if core.isascii() else "".join(map(str.lower, unicodedata.normalize("NFC", core)))
+            lower = core.lower() if core.isascii() else "".join(map(str.lower, unicodedata.normalize("NFC", core)))
+            if not lower.isalpha():  # some letters turn into a letter and a sign
+                return self.whole(core)
+            core = lower
         return _packed([x.id for x in self.merge(core if core.isascii() and core is letters else core.encode().decode("latin-1").translate(_BYTE_SIGNS))])
 
     def _word(self, word: str) -> bytes:
@@ -82,15 +90,17 @@ class TextEncoder:
 
     def _split(self, word: str) -> bytes:
         core = word.rstrip(_TAIL)
-        if core != word and core and core[-1].isalpha():
+        if core != word and core and core[-1].lower()[-1].isalpha():
             return self.cores[core] + self.cores[word[len(core) :]]
         return self.cores[word]
 
     def encode(self, text: str) -> bytes:
+        if any(mark in text for mark in self.marks):
+            return self.whole(text)
         words = text.split()
         if not words:
             return self.whole(text) if text else b""
-        if len(words) != text.count(" ") + text.count("\n") + 1:  # other white space than single blanks and line ends
+        if len(words) != text.count(" ") + text.count("\n") + 1:  # not single ones
             return self.whole(text)
         if not self.keeps_space:
             return b"".join(map(self.words.__getitem__, words))
