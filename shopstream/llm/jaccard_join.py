@@ -13,6 +13,7 @@ checked exactly on the sets, and components are built from the links.
 
 from __future__ import annotations
 
+import hashlib
 import itertools
 import math
 from collections.abc import Callable, Iterator
@@ -33,6 +34,8 @@ FREQUENT = 1 << 16
 FREQUENT_IN_BATCH = 8
 # Bits of the sketch whose differences bound those of the sets from below.
 SKETCH_BITS = 1024
+# Words up to this length are told apart by the hashes of their prefixes.
+SAFE_BYTES = 32
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -49,6 +52,9 @@ def shingle_sets(offsets: np.ndarray, data: np.ndarray, size: int) -> Iterator[n
     starts = np.flatnonzero(inside & (edge[:-1] | ~np.r_[False, inside[:-1]]))
     ends = np.flatnonzero(inside & (edge[1:] | ~np.r_[inside[1:], False])) + 1
     words = PrefixHashes(lower).of(starts, ends)
+    # Long words can be built to share such a hash, whatever its base.
+    for i in np.flatnonzero(ends - starts > SAFE_BYTES).tolist():
+        words[i] = int.from_bytes(hashlib.blake2b(lower[starts[i] : ends[i]].tobytes(), digest_size=8).digest(), "little")
     join = np.uint64(0x100000001B3)
     grams = np.zeros(max(0, len(words) - size + 1), np.uint64)
     for j in range(size):
