@@ -23,13 +23,16 @@ LABELERS = ("format", "detail", "gazetteer", "context")
 # Spans outside the strict formats are reported from this probability on.
 CERTAIN = 0.9
 CONTEXT_CHARS = 30
+# Matches of a text that are placed together.
+RUN = 256
 
 _LOCAL, _LABEL = "A-Za-z0-9._%+-", "A-Za-z0-9-"
 # The strict formats; possessive repeats keep long odd words from being read again and again.
 _STRICT = {
     "email": rf"(?:(?<![{_LOCAL}])|\G)[{_LOCAL}]++@[{_LABEL}]++(?:\.[{_LABEL}]++)++",
     "ip": r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
-    "card": r"[0-9](?:[ -]?[0-9])++",
+    # Whole runs of digits; those of fewer than 13 are no cards and need no closer look.
+    "card": r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){12,}+",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 # Other ways to write them: "name [at] host [dot] org", "(555) 010-0000".
@@ -54,21 +57,59 @@ _OTHER_WORDS = r"(?i)(version|license|licence|token|order|invoice|isbn|serial|bu
 _SPAN = "struct<kind:string,start:int,end:int,strict:boolean,votes:array<int>>"
 
 
+def _named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is worked out once: the element of a one-element array."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _covered(spans: Column) -> Column:
+    """For each kind the text as bytes: 1 inside its strict spans, 0 before and between them.
+
+    Any part of it is looked up in constant time, however many spans a text has.
+    """
+    covers = []
+    for kind in KINDS:
+        own = F.filter(spans, lambda s: s["strict"] & (s["kind"] == F.lit(kind)))
+        covers.append(
+            _named(
+                own,
+                lambda found: F.array_join(
+                    F.transform(found, lambda s, i: F.concat(F.repeat(F.lit("0"), s["start"] - F.when(i > 0, found[i - 1]["end"]).otherwise(0)), F.repeat(F.lit("1"), s["end"] - s["start"]))), ""
+                ).cast("binary"),
+            )
+        )
+    return F.array(*covers)
+
+
 def _located(text: Column, pattern: str) -> Column:
-    """All matches with their places: what lies between two matches gives the distance."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    between = F.split(text, pattern, -1)
-    start = F.expr("cast(array() as array<struct<value:string,start:int,end:int>>)")
+    """All matches with their places, and up to CONTEXT_CHARS characters before each.
+
+    What lies between two matches gives their distance.
+    Matches are placed in runs of ``RUN``, and the runs one after another, so that arrays
+    which grow by one element at a time stay short in any text.
+    """
+    spans = "array<struct<value:string,before:string,start:int,end:int>>"
+
+    def place(run: Column, at: Column) -> Column:
+        return F.aggregate(
+            run,
+            F.struct(at.alias("at"), F.expr(f"cast(array() as {spans})").alias("found")),
+            lambda acc, x: F.struct(
+                (acc["at"] + F.length(x["gap"]) + F.coalesce(F.length(x["value"]), F.lit(0))).alias("at"),
+                F.when(x["value"].isNull(), acc["found"])
+                .otherwise(F.concat(acc["found"], F.array(F.struct(x["value"].alias("value"), F.right(F.concat(x["previous"], x["gap"]), F.lit(CONTEXT_CHARS)).alias("before"), (acc["at"] + F.length(x["gap"])).alias("start"), (acc["at"] + F.length(x["gap"]) + F.length(x["value"])).alias("end")))))
+                .alias("found"),
+            ),
+        )
+
+    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    pieces = _named(values, lambda found: F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("value"), F.concat(F.array(F.lit("")), found).alias("previous")))
+    runs = _named(pieces, lambda all_: F.transform(F.sequence(F.lit(0), F.floor((F.size(all_) - 1) / RUN).cast("int")), lambda i: F.slice(all_, i * RUN + 1, F.lit(RUN))))
     return F.aggregate(
-        F.arrays_zip(between.alias("gap"), found.alias("value")),
-        F.struct(F.lit(0).alias("at"), start.alias("found")),
-        lambda acc, x: F.struct(
-            (acc["at"] + F.length(x["gap"]) + F.coalesce(F.length(x["value"]), F.lit(0))).alias("at"),
-            F.when(x["value"].isNull(), acc["found"])
-            .otherwise(F.concat(acc["found"], F.array(F.struct(x["value"].alias("value"), (acc["at"] + F.length(x["gap"])).alias("start"), (acc["at"] + F.length(x["gap"]) + F.length(x["value"])).alias("end")))))
-            .alias("found"),
-        ),
-        lambda acc: acc["found"],
+        runs,
+        F.struct(F.lit(0).alias("at"), F.expr(f"cast(array() as array<{spans}>)").alias("found")),
+        lambda acc, run: _named(place(run, acc["at"]), lambda placed: F.struct(placed["at"].alias("at"), F.concat(acc["found"], F.array(placed["found"])).alias("found"))),
+        lambda acc: F.flatten(acc["found"]),
     )
 
 
@@ -113,8 +154,7 @@ def _candidates(text: Column) -> Column:
 
     def judged(kind: str, strict: bool) -> Callable[[Column], Column]:
         def span(found: Column) -> Column:
-            at = F.greatest(found["start"] - CONTEXT_CHARS, F.lit(0))
-            holds, votes = _votes(kind, found["value"], F.substring(text, at + 1, found["start"] - at), strict)
+            holds, votes = _votes(kind, found["value"], found["before"], strict)
             return F.struct(F.lit(kind).alias("kind"), found["start"].alias("start"), found["end"].alias("end"), holds.alias("strict"), votes.alias("votes"))
 
         return span
@@ -191,16 +231,19 @@ def tag_personal_data(docs: DataFrame, model: SpanModel | None = None) -> DataFr
     """
     model = model or learn_span_model(docs)
     rows = docs.select(F.struct("*").alias("row"), _candidates(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("spans"))
-    strict = F.filter("spans", lambda s: s["strict"])
-    known = F.filter(
-        "spans",
-        lambda s: s["strict"] | ((model.probability(s["kind"], s["votes"]) >= CERTAIN) & (s["votes"][0] == 0) & ~F.exists("known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))),
+    known = _named(
+        _covered(F.col("spans")),
+        lambda covered: F.filter(
+            "spans",
+            lambda s: s["strict"]
+            | ((model.probability(s["kind"], s["votes"]) >= CERTAIN) & (s["votes"][0] == 0) & ~F.exists(covered, lambda c: F.contains(F.substring(c, s["start"] + 1, s["end"] - s["start"]), F.lit(b"1")))),
+        ),
     )
     order = F.create_map(*[F.lit(x) for i, k in enumerate(KINDS) for x in (k, i)])
     listed = F.array_sort(F.transform(known, lambda s: F.struct(order[s["kind"]].alias("order"), s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"), s["strict"].alias("strict"), model.probability(s["kind"], s["votes"]).alias("probability"))))
     personal = F.transform(listed, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["strict"].alias("strict"), s["probability"].alias("probability")))
     kept = [F.col("row")[c].alias(c) for c in docs.columns if c.lower() != "personal"]
-    return rows.withColumn("known", strict).select(*kept, personal.alias("personal"))
+    return rows.select(*kept, personal.alias("personal"))
 
 
 def redact(docs: DataFrame, model: SpanModel | None = None) -> DataFrame:
