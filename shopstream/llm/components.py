@@ -63,7 +63,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     the logarithm of the longest path, end with all ids on the smallest of their component.
     The links to one id, however many, are spread over tasks.
     """
-    links = cut_lineage(_settled(links.select(F.col("a").cast("bigint"), F.col("b").cast("bigint")).where("a is not null and b is not null")))
+    # Stored first: links that Python finds would otherwise take two Python workers for each task.
+    links = cut_lineage(links.select(F.col("a").cast("bigint"), F.col("b").cast("bigint")).where("a is not null and b is not null"))
+    links = cut_lineage(_settled(links))
     while True:
         # A table that fits into one task is settled there whole.
         tasks = 1 + links.count() // TASK_LINKS
