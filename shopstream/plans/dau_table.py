@@ -81,15 +81,23 @@ def read_summary(spark: SparkSession, summary_path: str) -> DataFrame:
 
 def read_dau_table(spark: SparkSession, path: str, date: str | None = None) -> DataFrame:
     """Scan the DAU table; with ``date`` only that day's partition is listed and read."""
-    table = read_partitioned(spark, path, DAU_LEDGER)
+    table = read_partitioned(spark, path, DAU_LEDGER).where(F.col("mid").isNotNull())
     if date is not None:
         table = table.where(F.col("log_date") == F.lit(parse_date(date)))
     return table.select(*DAU_COLUMNS)
 
 
-def write_dau_rows(rows: DataFrame, path: str) -> None:
-    """Replace the table's partitions for the days in ``rows`` (a rerun changes nothing)."""
-    overwrite_partitions(rows.select(*DAU_COLUMNS), path, ["log_date"])
+def write_dau_rows(rows: DataFrame, path: str, dates: tuple[str, str] | None = None) -> None:
+    """Replace every day of the table, or of ``dates`` (first, last), by ``rows`` (a rerun changes nothing).
+
+    A day that has no rows any more is left with one without a device, which readers skip.
+    """
+    spark = rows.sparkSession
+    stored = read_partitioned(spark, path, DAU_LEDGER).select("log_date").distinct()
+    if dates:
+        stored = stored.where(F.col("log_date").between(*[F.lit(parse_date(d)) for d in dates]))
+    emptied = spark.createDataFrame([tuple(row) for row in stored.collect()], stored.schema)  # a row per stored day
+    overwrite_partitions(rows.select(*DAU_COLUMNS).unionByName(emptied, allowMissingColumns=True), path, ["log_date"])
 
 
 def build_dau_table(spark: SparkSession, records: DataFrame, path: str, rejects_path: str | None = None) -> None:
@@ -127,7 +135,7 @@ def rebuild_from_archive(
         F.col("line").alias("value"),
     )
     startups = logs.startups(records, distinct=False).where(F.col("type") == "startup")
-    write_dau_rows(dau.first_per_device(startups), path)
+    write_dau_rows(dau.first_per_device(startups), path, dates)
 
 
 def compact_day(spark: SparkSession, path: str, date: str) -> DataFrame:

@@ -107,22 +107,7 @@ def append_new_keys(
 def _append_unseen(
     spark: SparkSession, batch: DataFrame, path: str, schema: StructType, keys: list[str], partition_by: str
 ) -> int:
-    touched = touched_partitions(batch, partition_by)
-    if touched is None:
-        return 0
-    table = _open(spark, path, schema)
-    if table is None:
-        fresh = batch
-    else:
-        present = table.where(touched).select(*keys)
-        incoming = batch.select(*keys)
-        # Narrow the table's keys to those in the batch first: with a small
-        # batch adaptive execution broadcasts the batch's keys, so the table's
-        # keys are scanned and probed but never shuffled; a large batch falls
-        # back to a sort-merge join with the same result.
-        clashing = present.join(incoming, _same_keys(present, incoming, keys), "left_semi")
-        fresh = batch.join(clashing, _same_keys(batch, clashing, keys), "left_anti")
-    fresh = fresh.select(*[f.name for f in schema.fields]).persist()
+    fresh = unseen_rows(spark, batch, path, schema, keys, partition_by).persist()
     try:
         count = fresh.count()
         if count:
@@ -132,6 +117,25 @@ def _append_unseen(
         fresh.unpersist()
 
 
+def unseen_rows(
+    spark: SparkSession, batch: DataFrame, path: str, schema: StructType, keys: list[str], partition_by: str
+) -> DataFrame:
+    """The batch rows whose key is not in the table, with the table's columns."""
+    names = [f.name for f in schema.fields]
+    touched = touched_partitions(batch, partition_by)
+    table = _open(spark, path, schema) if touched is not None else None
+    if table is None:
+        return batch.select(*names)
+    present = table.where(touched).select(*keys)
+    incoming = batch.select(*keys)
+    # Narrow the table's keys to those in the batch first: with a small
+    # batch adaptive execution broadcasts the batch's keys, so the table's
+    # keys are scanned and probed but never shuffled; a large batch falls
+    # back to a sort-merge join with the same result.
+    clashing = present.join(incoming, _same_keys(present, incoming, keys), "left_semi")
+    return batch.join(clashing, _same_keys(batch, clashing, keys), "left_anti").select(*names)
+
+
 def compact_partition(
     spark: SparkSession, path: str, schema: StructType, partition_col: str, value: object
 ) -> DataFrame:

@@ -71,7 +71,7 @@ def refresh_summary(spark: SparkSession, table_path: str, summary_path: str, day
     is repeated. Only the hour column of the touched days is read, and a day's at most
     24 rows are replaced together.
     """
-    table = read_partitioned(spark, table_path, DAU_LEDGER).where(F.col("log_date").between(*days))
+    table = read_partitioned(spark, table_path, DAU_LEDGER).where(F.col("log_date").between(*days) & F.col("mid").isNotNull())
     hours = table.groupBy("log_date", "log_hour").agg(F.count(F.lit(1)).alias("dau"))
     total = F.sum("dau").over(Window.partitionBy("log_date")).cast("bigint").alias("day_total")
     overwrite_partitions(hours.select("log_hour", "dau", total, "log_date"), summary_path, ["log_date"])

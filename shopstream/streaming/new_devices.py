@@ -85,10 +85,15 @@ def start_new_devices(records: DataFrame, changes_path: str, checkpoint: str, tr
 
 
 def read_new_devices(spark: SparkSession, changes_path: str) -> DataFrame:
-    """New devices per date: the sum of the recorded changes, dates left at 0 dropped."""
-    changes = spark.read.schema(f"{CHANGE_SCHEMA}, batch_id BIGINT").option("basePath", changes_path).parquet(changes_path)
-    counts = changes.groupBy("log_date").agg(F.sum("delta").cast("bigint").alias("new_devices"))
-    return counts.where(F.col("new_devices") > 0)
+    """New devices per date: the sum of the recorded changes, dates left at 0 dropped.
+
+    A stream under a new checkpoint counts all devices again. Only the changes of one
+    stream are summed up, the one that has counted most devices so far.
+    """
+    changes = spark.read.schema(f"{CHANGE_SCHEMA}, stream_id STRING, batch_id BIGINT").option("basePath", changes_path).parquet(changes_path)
+    counts = changes.groupBy("stream_id", "log_date").agg(F.sum("delta").cast("bigint").alias("new_devices"))
+    fullest = counts.groupBy("stream_id").agg(F.sum("new_devices").alias("all")).orderBy(F.desc("all"), "stream_id").limit(1)
+    return counts.join(fullest, "stream_id", "left_semi").where(F.col("new_devices") > 0).select("log_date", "new_devices")
 
 
 def new_devices_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -11,9 +11,12 @@ from shopstream import schemas
 from shopstream.config import parse_date
 from shopstream.functions.json import parse_object
 from shopstream.operators import cdc, logs
+from shopstream.plans import dau_table
+from shopstream.plans.collector import read_archive
 from shopstream.sources.tables import stream_folder
 from shopstream.streaming import cdc as cdc_stream
 from shopstream.streaming import dau as dau_stream
+from shopstream.streaming import ingest, new_devices
 from shopstream.streaming.common import run_until_drained
 
 
@@ -87,3 +90,29 @@ def test_report_dates_are_strict():
 def test_a_repeated_column_keeps_its_last_value(spark):
     row = spark.sql("select array(named_struct('name','a','value','1','is_null',false), named_struct('name','a','value','2','is_null',false)) as c")
     assert row.select(cdc.after_image(F.col("c")).alias("m")).first().m == {"a": "2"}
+
+
+def test_requests_and_new_devices_count_once_under_a_new_checkpoint(spark, scratch_dir):
+    # Made-up requests and startups.
+    requests = [(i, 1772323200000 + i, None, "logString=" + '{"type":"startup","mid":"m%d"}' % (i % 2)) for i in range(4)]
+    spark.createDataFrame(requests, schemas.TABLES["log_requests"]).write.parquet(f"{scratch_dir}/requests")
+    records = [("app_startup", 0, i, dt.datetime(2026, 3, 1), '{"mid":"m%d","ts":1772323200000}' % (i % 2)) for i in range(4)]
+    spark.createDataFrame(records, schemas.TABLES["log_records"]).write.parquet(f"{scratch_dir}/records")
+    for checkpoint in ("first", "second"):
+        stream = stream_folder(spark, f"{scratch_dir}/requests", "log_requests")
+        run_until_drained(ingest.start_ingest_stream(stream, f"{scratch_dir}/archive", f"{scratch_dir}/topics", f"{scratch_dir}/rejects", f"{scratch_dir}/{checkpoint}"))
+        stream = stream_folder(spark, f"{scratch_dir}/records", "log_records")
+        run_until_drained(new_devices.start_new_devices(stream, f"{scratch_dir}/changes", f"{scratch_dir}/{checkpoint}-devices"))
+    assert sorted(r.request_id for r in ingest.read_topics(spark, f"{scratch_dir}/topics").collect()) == [0, 1, 2, 3]
+    assert read_archive(spark, f"{scratch_dir}/archive").count() == 4
+    assert [tuple(r) for r in new_devices.read_new_devices(spark, f"{scratch_dir}/changes").collect()] == [(dt.date(2026, 3, 1), 2)]
+
+
+def test_a_rebuilt_table_keeps_no_day_that_became_empty(spark, scratch_dir):
+    def startup(day: int):
+        return spark.createDataFrame([("app_startup", 0, day, dt.datetime(2026, 3, day), '{"mid":"m","ts":%d}' % (1772323200000 + (day - 1) * 86_400_000))], schemas.TABLES["log_records"])
+
+    path = f"{scratch_dir}/dau"
+    for day in (1, 7, 7):
+        dau_table.build_dau_table(spark, startup(day), path)
+        assert [r.log_date.day for r in dau_table.read_dau_table(spark, path).collect()] == [day]
