@@ -12,7 +12,7 @@ shuffle deduplicates the already-narrowed result.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstream.config import ORDER_TABLE, SUBSCRIBED_DATABASE
@@ -173,19 +173,44 @@ def order_totals_hourly(typed: DataFrame) -> DataFrame:
     )
 
 
-def order_states(entries: DataFrame, database: str = SUBSCRIBED_DATABASE, table: str = ORDER_TABLE) -> DataFrame:
+def order_states(entries: DataFrame, database: str = SUBSCRIBED_DATABASE, table: str = ORDER_TABLE, extra: tuple[str, ...] = ()) -> DataFrame:
     """What each changed row of the order table says about an order, with its place in the feed.
 
     A row first removes the order of its before image (``stored`` false, only the id set),
-    then stores its after image. An image without a readable id says nothing.
+    then stores its after image. An image without a readable id says nothing. ``extra``
+    names entry columns to carry along.
     """
     changed = _rowdata(entries, database).where(
         F.col("decode_error").isNull() & (F.col("table_name") == table) & F.col("event_type").isin("INSERT", "UPDATE", "DELETE")
     )
-    rows = changed.select(*ENTRY_KEY, F.posexplode("row_changes").alias("row_index", "_change")).select(
-        *ENTRY_KEY, "row_index", after_image(F.col("_change.before_columns")).alias("_before"), after_image(F.col("_change.after_columns")).alias("_after")
+    rows = changed.select(*ENTRY_KEY, *extra, F.posexplode("row_changes").alias("row_index", "_change")).select(
+        *ENTRY_KEY, *extra, "row_index", after_image(F.col("_change.before_columns")).alias("_before"), after_image(F.col("_change.after_columns")).alias("_after")
     )
     removed = F.struct(*[(typed_value(F.col("_before"), n, t) if n == "id" else F.lit(None).cast(t)).alias(n) for n, t in MIRROR_COLUMNS], F.lit(False).alias("stored"))
     stored = F.struct(*[typed_value(F.col("_after"), n, t).alias(n) for n, t in MIRROR_COLUMNS], F.lit(True).alias("stored"))
-    states = rows.select(*ROW_KEY, F.inline(F.array(removed, stored))).where(F.col("id").isNotNull())
-    return states.select(*[name for name, _ in MIRROR_COLUMNS], *ROW_KEY, "stored")
+    states = rows.select(*ROW_KEY, *extra, F.inline(F.array(removed, stored))).where(F.col("id").isNotNull())
+    return states.select(*[name for name, _ in MIRROR_COLUMNS], *ROW_KEY, "stored", *extra)
+
+
+# Bytes of the feed, as a power of two, within which a task orders the states of one order.
+SLOT_BITS = 20
+
+
+def order_versions(states: DataFrame, slot_bits: int = SLOT_BITS) -> DataFrame:
+    """The versions of each order: ``valid_from`` its state's ``execute_time``, ``valid_to`` that of the next state.
+
+    ``states`` are distinct ``order_states`` with their ``execute_time``. ``known`` counts the
+    states of the order. The feed is cut into slots, so an order that changes without end is
+    spread over tasks; the first state of each slot tells the slot before it what comes next.
+    """
+    slot = ["id", "log_file", "slot"]
+    places = ["log_offset", "row_index", "stored"]
+    states = states.withColumn("slot", F.shiftright("log_offset", slot_bits))
+    slots = states.groupBy(*slot).agg(F.min_by("execute_time", F.struct(*places)).alias("first"), F.count(F.lit(1)).alias("states"))
+    order = Window.partitionBy("id")
+    slots = slots.select(
+        *slot, F.lead("first").over(order.orderBy("log_file", "slot")).alias("later"), F.sum("states").over(order).alias("known")
+    )
+    following = F.lead("execute_time").over(Window.partitionBy(*slot).orderBy(*places))
+    versions = states.withColumn("next", following).where("stored").join(slots, slot)
+    return versions.withColumnRenamed("execute_time", "valid_from").withColumn("valid_to", F.coalesce("next", "later")).drop("slot", "stored", "next", "later")

@@ -69,6 +69,12 @@ WITH entries AS (
 SELECT * EXCLUDE (row_index, step) FROM latest WHERE step = 1"""
 
 
+def set_apart_undecodable(entries: DataFrame, rejects_path: str) -> None:
+    """Keep the batch's entries whose payload failed to decode, each once, by day."""
+    rejects = cdc.undecodable_entries(entries).withColumn("commit_date", utc_date(F.col("execute_time")))
+    append_new_keys(entries.sparkSession, rejects, rejects_path, rejects.schema, cdc.ENTRY_KEY, "commit_date")
+
+
 def order_batch_handler(path: str, rejects_path: str, merge_every: int = MERGE_EVERY):
     """The ``foreachBatch`` function: store the last state of each touched order, set undecodable entries apart."""
 
@@ -77,8 +83,7 @@ def order_batch_handler(path: str, rejects_path: str, merge_every: int = MERGE_E
         entries = cdc.subscribed(entries).persist()
         try:
             write_batch(newest(cdc.order_states(entries), KEY, ORDER), changes_path(path), batch_id)
-            rejects = cdc.undecodable_entries(entries).withColumn("commit_date", utc_date(F.col("execute_time")))
-            append_new_keys(spark, rejects, rejects_path, rejects.schema, cdc.ENTRY_KEY, "commit_date")
+            set_apart_undecodable(entries, rejects_path)
         finally:
             entries.unpersist()
         if (batch_id + 1) % merge_every == 0:

@@ -16,11 +16,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopstream import schemas
-from shopstream.operators import landing, shopping
+from shopstream.operators import cdc, landing, shopping
 from shopstream.plans import shopping as jobs
 from shopstream.sinks.latest import merge_changes
 from shopstream.sources.tables import stream_folder
-from shopstream.streaming import coupons, orders
+from shopstream.streaming import coupons, order_history, orders
 from shopstream.streaming.common import run_until_drained
 from tests.oracle import assert_same, duck
 
@@ -32,6 +32,7 @@ DAY = dt.datetime(2024, 1, 5, tzinfo=UTC)
     "job,sql",
     [
         (orders.order_table_mirror, orders.ORDER_TABLE_MIRROR_SQL),
+        (order_history.order_history, order_history.ORDER_HISTORY_SQL),
         (coupons.coupon_abuse_alerts, coupons.COUPON_ABUSE_ALERTS_SQL),
         (jobs.purchase_attribution, jobs.PURCHASE_ATTRIBUTION_SQL),
         (jobs.purchase_funnel, jobs.PURCHASE_FUNNEL_SQL),
@@ -125,6 +126,67 @@ def test_orders_stay_right_with_late_repeated_and_replayed_entries(spark, scratc
     assert spark.read.parquet(f"{scratch_dir}/rejects").count() == 1
 
 
+def plain_history(entries: list[tuple]) -> dict:
+    """Every version with its status and times, from applying entries one after another."""
+    names = schemas.TABLES["change_entries"].names
+    current: dict[str, tuple] = {}
+    versions: dict[tuple, list] = {}
+    for row in sorted({(e[0], e[1]): dict(zip(names, e, strict=True)) for e in entries}.values(), key=lambda r: (r["log_file"], r["log_offset"])):
+        for i, (before, after) in enumerate(row["row_changes"]):
+            for columns in (before, after):
+                state = {c[0]: c[1] for c in columns or []}
+                if "id" in state:
+                    if state["id"] in current:
+                        versions[current.pop(state["id"])][2] = row["execute_time"]
+                    if columns is after:
+                        current[state["id"]] = place = (row["log_file"], row["log_offset"], i)
+                        versions[place] = [state["order_status"], row["execute_time"], None]
+    return {place: tuple(version) for place, version in versions.items()}
+
+
+def test_history_stays_right_with_late_repeated_and_replayed_entries(spark, scratch_dir):
+    draw = random.Random(7)
+    state = lambda i: {"id": str(i), "order_status": str(draw.randint(1001, 1005))}
+    entries = []
+    for offset in range(120):
+        kind, i = draw.choice(["INSERT", "UPDATE", "UPDATE", "DELETE"]), draw.choice([1, 1, 1, 2, 3, 4, 2_000_000])
+        after = lambda: None if kind == "DELETE" else state(i if draw.random() < 0.8 else draw.randint(1, 4))
+        rows = [(None if kind == "INSERT" else {"id": str(i)}, after()) for _ in range(draw.randint(1, 2))]
+        # Sixteen entries lie in each slot.
+        entries.append(entry(offset << 16, kind, rows, file=f"log.{1 + offset // 50}", execute_time=DAY + dt.timedelta(seconds=offset)))
+    shuffled = [*entries, *draw.sample(entries, 20)]
+    draw.shuffle(shuffled)
+    folder, path, schema = f"{scratch_dir}/feed", f"{scratch_dir}/history", schemas.TABLES["change_entries"]
+
+    def run(checkpoint: str) -> dict:
+        stream = stream_folder(spark, folder, "change_entries", max_files_per_trigger=1)
+        run_until_drained(order_history.start_order_history(stream, path, f"{scratch_dir}/{checkpoint}", merge_every=2))
+        utc = lambda t: t and t.astimezone(UTC)
+        rows = order_history.read_order_history(spark, path).collect()
+        found = {(r.log_file, r.log_offset, r.row_index): (r.order_status, utc(r.valid_from), utc(r.valid_to)) for r in rows}
+        assert len(found) == len(rows)
+        return found
+
+    for rows in (shuffled[:50], shuffled[50:80]):
+        land(spark, folder, rows, schema)
+    assert run("first") == plain_history(shuffled[:80])
+    land(spark, folder, shuffled[80:], schema)
+    assert run("first") == run("second") == plain_history(entries)  # a new checkpoint reads everything again
+    moment = DAY + dt.timedelta(seconds=60)
+    stood = order_history.orders_at(order_history.read_order_history(spark, path), moment)
+    before = [e for e in entries if e[2] <= moment]
+    assert {r.id: r.order_status for r in stood.collect()} == {k: v[0] for k, v in plain_mirror(before).items()}
+
+
+@pytest.mark.parametrize("slot_bits", [0, 4, 20])
+def test_versions_do_not_depend_on_how_the_feed_is_cut(spark, slot_bits):
+    entries = [entry(i * 5, "UPDATE", [({"id": "1"}, {"id": str(1 + i % 3 // 2), "order_status": str(i)})], execute_time=DAY + dt.timedelta(seconds=i)) for i in range(40)]
+    states = cdc.order_states(spark.createDataFrame(entries, schemas.TABLES["change_entries"]), extra=("execute_time",))
+    utc = lambda t: t and t.astimezone(UTC)
+    found = {(r.log_file, r.log_offset, r.row_index): (r.order_status, utc(r.valid_from), utc(r.valid_to)) for r in cdc.order_versions(states, slot_bits).collect()}
+    assert found == plain_history(entries)
+
+
 def record(offset: int, partition: int = 0, topic: str = "app_event", **value):
     return topic, partition, offset, DAY, json.dumps(value)
 
