@@ -3,32 +3,32 @@
 Distinct devices per hour cannot be kept by a streaming aggregation without
 either approximating or dropping late data. Instead each micro-batch
 
-1. types its event records (cached) and tags each with its UTC hour and day;
+1. types its event records (cached) and tags each with its UTC hour;
 2. appends the records not yet in the record ledger (redeliveries of the
    at-least-once landing are recognised by ``(kafka_partition, kafka_offset)``);
 3. appends their ``(hour, action, device)`` triples not yet in the triple ledger;
-4. counts the days it touched anew from both ledgers and replaces their counts.
+4. counts the hours it touched anew from both ledgers and replaces their counts.
 
-All tables are partitioned by day, so a batch reads only the days it touches.
+All tables are partitioned by hour, so a batch reads only the hours it touches.
 Nothing is dropped as late, and a batch that is replayed, or read again under a
 new checkpoint, finds its records in the ledgers and changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopstream.config import new_run_dir
-from shopstream.functions.time import date_of_ms, hour_start_utc
+from shopstream.functions.time import MS_PER_HOUR, hour_start_utc
 from shopstream.operators import logs
 from shopstream.sinks.tables import append_new_keys, overwrite_partitions, read_partitioned, touched_partitions
 from shopstream.sources.tables import stream_table
 from shopstream.streaming.common import AVAILABLE_NOW, run_until_drained, start_batches
 
 _BATCH = T.StructField("batch_id", T.LongType())
-_DAY = T.StructField("w_date", T.DateType())
+_HOUR = T.StructField("hour", T.LongType())
 
 RECORD_LEDGER = T.StructType(
     [
@@ -38,7 +38,7 @@ RECORD_LEDGER = T.StructType(
         T.StructField("evid", T.StringType()),
         T.StructField("mid", T.StringType()),
         _BATCH,
-        _DAY,
+        _HOUR,
     ]
 )
 TRIPLE_LEDGER = T.StructType(
@@ -47,7 +47,7 @@ TRIPLE_LEDGER = T.StructType(
         T.StructField("evid", T.StringType()),
         T.StructField("mid", T.StringType()),
         _BATCH,
-        _DAY,
+        _HOUR,
     ]
 )
 HOURLY_COUNTS = T.StructType(
@@ -56,7 +56,7 @@ HOURLY_COUNTS = T.StructType(
         T.StructField("evid", T.StringType()),
         T.StructField("events", T.LongType()),
         T.StructField("devices", T.LongType()),
-        _DAY,
+        _HOUR,
     ]
 )
 
@@ -77,6 +77,11 @@ SELECT date_trunc('hour', make_timestamp(ts * 1000)) AS window_start, evid,
 FROM ev GROUP BY 1, 2"""
 
 
+def _hour(ms: Column) -> Column:
+    """Hours since 1970, the partition of a time in milliseconds."""
+    return F.floor(ms / MS_PER_HOUR)
+
+
 def _counts(records: DataFrame, triples: DataFrame) -> DataFrame:
     events = records.groupBy("window_start", "evid").agg(F.count(F.lit(1)).alias("events"))
     devices = triples.groupBy("window_start", "evid").agg(F.count(F.lit(1)).alias("devices"))
@@ -103,22 +108,22 @@ def event_batch_handler(records_path: str, triples_path: str, counts_path: str):
                 "evid",
                 "mid",
                 F.lit(batch_id).cast("bigint").alias("batch_id"),
-                date_of_ms(F.col("ts")).alias("w_date"),
+                _hour(F.col("ts")).alias("hour"),
             )
             .distinct()
             .persist()
         )
         try:
-            touched = touched_partitions(tagged, "w_date")
+            touched = touched_partitions(tagged, "hour")
             if touched is None:
                 return
-            append_new_keys(spark, tagged, records_path, RECORD_LEDGER, ["kafka_partition", "kafka_offset"], "w_date")
-            triples = tagged.select("window_start", "evid", "mid", "batch_id", "w_date").distinct()
-            append_new_keys(spark, triples, triples_path, TRIPLE_LEDGER, ["window_start", "evid", "mid"], "w_date")
-            # Touched days are counted anew from what the ledgers hold, so neither a
+            append_new_keys(spark, tagged, records_path, RECORD_LEDGER, ["kafka_partition", "kafka_offset"], "hour")
+            triples = tagged.select("window_start", "evid", "mid", "batch_id", "hour").distinct()
+            append_new_keys(spark, triples, triples_path, TRIPLE_LEDGER, ["window_start", "evid", "mid"], "hour")
+            # Touched hours are counted anew from what the ledgers hold, so neither a
             # replay nor a new checkpoint counts anything twice or loses it.
             counts = _counts(*(read_partitioned(spark, path, schema).where(touched) for path, schema in ((records_path, RECORD_LEDGER), (triples_path, TRIPLE_LEDGER))))
-            overwrite_partitions(counts.withColumn("w_date", date_of_ms(F.unix_millis("window_start"))), counts_path, ["w_date"])
+            overwrite_partitions(counts.withColumn("hour", _hour(F.unix_millis("window_start"))), counts_path, ["hour"])
         finally:
             tagged.unpersist()
 
@@ -127,7 +132,7 @@ def event_batch_handler(records_path: str, triples_path: str, counts_path: str):
 
 def read_hourly_counts(spark: SparkSession, counts_path: str) -> DataFrame:
     """The counts ``(window_start, evid, events, devices)``."""
-    return read_partitioned(spark, counts_path, HOURLY_COUNTS).drop("w_date")
+    return read_partitioned(spark, counts_path, HOURLY_COUNTS).drop("hour")
 
 
 def start_event_counts(

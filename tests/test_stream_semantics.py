@@ -226,3 +226,19 @@ def test_event_counts_are_exact_across_redeliveries_late_events_and_replays(spar
     handler(spark.read.parquet(f"{landing}/batch-002.parquet"), 2)
     again = {(r["window_start"].hour, r["evid"]): (r["events"], r["devices"]) for r in events.read_hourly_counts(spark, f"{run}/increments").collect()}
     assert again == got
+
+
+def test_a_late_event_renews_the_counts_of_its_hour_alone(spark, scratch_dir):
+    from shopstream.streaming import events
+
+    landing, run = f"{scratch_dir}/landing", f"{scratch_dir}/run"
+    handler = events.event_batch_handler(f"{run}/records", f"{run}/triples", f"{run}/counts")
+    _event_file(landing, 0, [(0, i, "a", "cart", f"1 {i:02}:05") for i in range(24)])
+    _event_file(landing, 1, [(1, 1, "b", "cart", "1 07:50")])
+    handler(spark.read.parquet(f"{landing}/batch-000.parquet"), 0)
+    files = lambda: {os.path.join(folder, name) for folder, _, names in os.walk(f"{run}/counts") for name in names if name.endswith(".parquet")}
+    before = files()
+    handler(spark.read.parquet(f"{landing}/batch-001.parquet"), 1)
+    assert len(before) == 24 and len(before - files()) == 1
+    counts = {r["window_start"].hour: (r["events"], r["devices"]) for r in events.read_hourly_counts(spark, f"{run}/counts").collect()}
+    assert counts == {hour: (2, 2) if hour == 7 else (1, 1) for hour in range(24)}
