@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shopstream.functions.time import MS_PER_HOUR
 from shopstream.operators import logs
 from shopstream.operators.groups import connected_groups
+from shopstream.sinks.tables import ensure_checkpoint_dir
 
 CLAIM = "coupon"
 WINDOW_MS = MS_PER_HOUR
@@ -60,6 +61,8 @@ def coupon_rings(claim_rows: DataFrame) -> DataFrame:
 
     ``claim_rows`` holds each claim once. Accounts without a link are left out.
     """
+    ensure_checkpoint_dir(claim_rows.sparkSession)
+    claim_rows = claim_rows.checkpoint()  # read for links and for counts
     rings = connected_groups(linked_accounts(claim_rows)).select(F.col("node").alias("uid"), F.col("root").alias("ring"))
     sizes = rings.groupBy("ring").agg(F.count(F.lit(1)).alias("accounts"))
     own = claim_rows.groupBy("uid").agg(F.count(F.lit(1)).alias("claims"))
