@@ -8,8 +8,6 @@ into the Parquet scan.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from shopstream import schemas
@@ -35,11 +33,6 @@ def read_raw(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
 
 
-def _is_local_file(path: str) -> bool:
-    local = path[len("file:") :] if path.startswith("file:") else path
-    return "://" not in path and os.path.isfile(local)
-
-
 def stream_table(
     spark: SparkSession,
     tables_dir: str,
@@ -49,18 +42,15 @@ def stream_table(
     """Stream the files of a landed table with its fixed schema.
 
     New part files landing in the table's folder become new micro-batches, in
-    modification-time order; ``max_files_per_trigger`` bounds a batch. A
-    single-file table is streamed from its parent folder with a file-name
-    filter, since a stream source must be a folder.
+    modification-time order; ``max_files_per_trigger`` bounds a batch. A stream
+    source given by name must be a folder; one given by a pattern may also be a
+    single file, in any store that Spark reads.
     """
     accept_repeated_keys(spark)
-    path = table_path(tables_dir, name)
     reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if _is_local_file(path):
-        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
-    return reader.parquet(path)
+    return reader.parquet(table_path(tables_dir, f"{{{name}}}"))
 
 
 def stream_folder(
