@@ -15,6 +15,7 @@ import time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from shopstream.plans.dau_table import read_dau_table
 from shopstream.sources.tables import stream_folder
@@ -242,3 +243,25 @@ def test_a_late_event_renews_the_counts_of_its_hour_alone(spark, scratch_dir):
     assert len(before) == 24 and len(before - files()) == 1
     counts = {r["window_start"].hour: (r["events"], r["devices"]) for r in events.read_hourly_counts(spark, f"{run}/counts").collect()}
     assert counts == {hour: (2, 2) if hour == 7 else (1, 1) for hour in range(24)}
+
+
+@pytest.mark.parametrize("folder", [True, False], ids=["folder", "file"])
+def test_a_table_is_streamed_whether_it_is_a_folder_or_a_file(spark, scratch_dir, folder):
+    from shopstream.sources.tables import read_table, stream_table
+
+    # A neighbour whose name begins alike must stay out.
+    _event_file(f"{scratch_dir}/log_records_old.parquet", 0, [(9, 9, "z", "cart", "1 10:05")])
+    _event_file(f"{scratch_dir}/parts", 0, [(0, 1, "a", "cart", "1 10:05")])
+    target = f"{scratch_dir}/log_records.parquet"
+    os.rename(f"{scratch_dir}/parts" if folder else f"{scratch_dir}/parts/batch-000.parquet", target)
+
+    def drain() -> int:
+        rows = stream_table(spark, scratch_dir, "log_records", max_files_per_trigger=1)
+        sink = rows.writeStream.format("parquet").option("checkpointLocation", f"{scratch_dir}/checkpoint").trigger(availableNow=True)
+        run_until_drained(sink.start(f"{scratch_dir}/out"))
+        return spark.read.parquet(f"{scratch_dir}/out").count()
+
+    assert drain() == read_table(spark, scratch_dir, "log_records").count() == 1
+    if folder:
+        _event_file(target, 1, [(0, 2, "a", "cart", "1 10:06"), (0, 3, "a", "cart", "1 10:07")])
+        assert drain() == 3
