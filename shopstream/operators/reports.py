@@ -187,20 +187,20 @@ def cumulative_dau(dau_rows: DataFrame) -> DataFrame:
 def day_over_day(daily: DataFrame) -> DataFrame:
     """Percentage change of ``dau`` from the previous calendar day (not the previous row).
 
-    ``daily`` has one row per date (a handful per year); the self join on
-    ``date_sub`` leaves a missing previous day null.
+    ``daily`` has one row per date. Each date also hands its count on to the next one, so
+    ``daily`` is read once; a missing previous day leaves ``prev_dau`` null.
     """
-    prev = daily.select(
-        F.date_add("log_date", 1).alias("log_date"), F.col("dau").alias("prev_dau")
-    )
-    joined = daily.join(prev, on="log_date", how="left")
+    none = F.lit(None).cast("bigint")
+    dau = F.col("dau").cast("bigint")
+    own = F.struct(F.col("log_date"), dau.alias("dau"), none.alias("prev_dau"))
+    handed_on = F.struct(F.date_add("log_date", 1).alias("log_date"), none.alias("dau"), dau.alias("prev_dau"))
+    joined = daily.select(F.inline(F.array(own, handed_on))).groupBy("log_date").agg(F.max("dau").alias("dau"), F.max("prev_dau").alias("prev_dau"))
+    joined = joined.where(F.col("dau").isNotNull())
     change = F.try_divide(
         (F.col("dau") - F.col("prev_dau")).cast("double") * F.lit(100.0),
         F.when(F.col("prev_dau") != 0, F.col("prev_dau").cast("double")),
     )
-    return joined.select(
-        "log_date", F.col("dau").cast("bigint"), F.col("prev_dau").cast("bigint"), change.alias("change_pct")
-    )
+    return joined.select("log_date", "dau", "prev_dau", change.alias("change_pct"))
 
 
 def dau_by_dimension(dau_rows: DataFrame, dimensions: tuple[str, ...] = ("area", "os", "ch", "vs")) -> DataFrame:
