@@ -124,20 +124,18 @@ def live_dashboard(summary: DataFrame) -> DataFrame:
     )
 
 
-def metric_cards(dau_rows: DataFrame, device_first: DataFrame, date: str) -> DataFrame:
+def metric_cards(startup_rows: DataFrame, date: str) -> DataFrame:
     """Two rows ``(id, name, value)``: daily actives and new devices on ``date``.
 
-    ``device_first`` holds ``(mid, first_date)``. Both values come from one-row
-    global aggregates, 0 for a date without startups.
+    ``startup_rows`` needs ``mid`` and ``log_date`` and is read once, up to ``date``: a device's
+    first date and whether it is active on ``date`` come from one aggregate. Both values are 0
+    for a date without startups.
     """
-    day = parse_date(date)
-    dau = dau_rows.where(F.col("log_date") == F.lit(day)).agg(F.count(F.lit(1)).alias("value"))
-    new = device_first.where(F.col("first_date") == F.lit(day)).agg(F.count(F.lit(1)).alias("value"))
-    return dau.select(
-        F.lit("dau").alias("id"), F.lit(METRIC_NAMES["dau"]).alias("name"), "value"
-    ).unionByName(
-        new.select(F.lit("new_mid").alias("id"), F.lit(METRIC_NAMES["new_mid"]).alias("name"), "value")
-    )
+    today = F.lit(parse_date(date))
+    devices = startup_rows.where(F.col("log_date") <= today).groupBy("mid").agg(F.min("log_date").alias("first_date"), F.max("log_date").alias("last_date"))
+    counts = devices.agg(F.count_if(F.col("last_date") == today).alias("dau"), F.count_if(F.col("first_date") == today).alias("new_mid"))
+    cards = [F.struct(F.lit(id).alias("id"), F.lit(METRIC_NAMES[id]).alias("name"), F.col(id).alias("value")) for id in ("dau", "new_mid")]
+    return counts.select(F.inline(F.array(*cards)))
 
 
 def hours_report(hour_rows: DataFrame, date: str, metric_id: str) -> DataFrame:

@@ -504,11 +504,8 @@ def realtime_total_report(
     New devices need every device's first date; over the DAU table that reads
     just its ``mid`` column and partition values.
     """
-    if table_path:
-        table = read_dau_table(spark, table_path)
-        return reports.metric_cards(table, activity.first_dates(table, "mid"), date)
-    rows = logs.startups(_records(spark, tables_dir), distinct=False)
-    return reports.metric_cards(dau.seen_devices(rows), activity.first_dates(rows, "mid"), date)
+    rows = read_dau_table(spark, table_path) if table_path else logs.startups(_records(spark, tables_dir), distinct=False)
+    return reports.metric_cards(rows, date)
 
 
 def realtime_hours_report(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopstream import schemas
-from shopstream.operators import activity, cdc, collector, dau, logs, reports, sales
+from shopstream.operators import cdc, collector, dau, logs, reports, sales
 
 
 def _records(spark, values, topic="app_startup"):
@@ -123,7 +123,7 @@ def test_metric_cards_compute_new_devices(spark):
     day2 = day1 + 86_400_000
     values = [f'{{"mid":"a","ts":{day1}}}', f'{{"mid":"a","ts":{day2}}}', f'{{"mid":"b","ts":{day2}}}']
     rows = logs.startups(_records(spark, values), distinct=False)
-    cards = {r["id"]: r["value"] for r in reports.metric_cards(dau.seen_devices(rows), activity.first_dates(rows), "2024-01-02").collect()}
+    cards = {r["id"]: r["value"] for r in reports.metric_cards(rows, "2024-01-02").collect()}
     assert cards == {"dau": 2, "new_mid": 1}
 
 
