@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from shopstream.llm import shared
 from shopstream.llm.word_tokens import encoder, tokenizer_file
 
 
@@ -38,6 +40,25 @@ def test_every_row_is_judged_by_itself(spark, corpus):
     assert found(docs) == sorted((row for row in good if row[1] != leaked), key=str)
 
 
+def test_dropping_copies_leaves_other_texts_where_they_are(spark, scratch_dir):
+    texts = [" ".join(f"w{i}x{j}" for j in range(30)) for i in range(100)]
+    rows = [(i, i, text) for i, text in enumerate([*texts, *texts[:30]])]
+    docs = spark.createDataFrame(rows, f"doc_id long, {corpus_pipeline.ROW} long, text string")
+    places = lambda docs: {r.doc_id: (r.place, r.text) for r in docs.select("doc_id", "text", F.spark_partition_id().alias("place")).collect()}
+    before = places(docs)
+    assert len({place for place, _ in before.values()}) > 1
+    assert places(corpus_pipeline.keep_one_of_each(spark, docs, scratch_dir)) == {i: before[i] for i in range(100)}
+
+
+@pytest.mark.parametrize("filter_words", [1 << 20, 1])
+def test_rows_that_the_filter_cannot_clear_are_kept_too(spark, monkeypatch, filter_words):
+    monkeypatch.setattr(shared, "FILTER_WORDS", filter_words)
+    rows = spark.range(-300, 300).selectExpr("id", "id % 7 as other")
+    for dropped in (range(0), range(-500, 500, 3), range(-300, 300)):
+        found = shared.without(rows, spark.createDataFrame([(i,) for i in dropped], "id long"), "id")
+        assert sorted(r.id for r in found.collect()) == [i for i in range(-300, 300) if i not in dropped]
+
+
 def test_packed_sequences_hold_all_tokens(spark, corpus):
     folder, rows, *_ = corpus
     long = " ".join(text for _, text in rows)  # cut into several pieces
