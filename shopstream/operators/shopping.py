@@ -23,6 +23,9 @@ def last_actions(lines: DataFrame, actions: DataFrame, slot_bits: int = SLOT_BIT
     An item that everyone looks at, even one that a single account requests without end,
     is cut by time: a task orders the actions of one slot only. What lies before a slot is
     one row, the last action of all earlier slots, found from one row per slot.
+
+    Few of the items that users look at are ordered by them, so actions without any order
+    line of their user and item are dropped before all this.
     """
     slot = lambda ts: F.shiftright(ts, slot_bits).alias("slot")
     action = F.struct("ts", "kafka_partition", "kafka_offset", "evid")
@@ -30,6 +33,10 @@ def last_actions(lines: DataFrame, actions: DataFrame, slot_bits: int = SLOT_BIT
     bought = lines.select(F.col("user_id").cast("string").alias("uid"), F.floor(F.unix_micros("order_time") / 1000).alias("ts"), F.struct("*").alias("line"))
     bought = bought.select(F.col("line.sku_id").alias("sku_id"), "uid", slot(F.col("ts")), "ts", "line")
 
+    same = lambda keys: [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    pairs = bought.select(F.col("sku_id").alias("_sku_id"), F.col("uid").alias("_uid")).distinct()
+    seen = seen.join(pairs, same(["sku_id", "uid"]), "left_semi")
+
     key = ["sku_id", "uid", "slot"]
     within = Window.partitionBy(*key).orderBy("ts", F.col("line").isNotNull()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ordered = seen.unionByName(bought, allowMissingColumns=True).withColumn("last", F.max("action").over(within))
@@ -39,8 +46,7 @@ def last_actions(lines: DataFrame, actions: DataFrame, slot_bits: int = SLOT_BIT
     before = Window.partitionBy("sku_id", "uid").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
     carried = slots.withColumn("carried", F.max("latest").over(before)).where("carried is not null and lines > 0").select(*[F.col(k).alias(f"_{k}") for k in key], "carried")
     # A null-safe match puts no filter on one side only, so that both still share the shuffle.
-    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in key]
-    return ordered.where("line is not null").join(carried, same, "left").select("line.*", F.coalesce("last", "carried").alias("action"))
+    return ordered.where("line is not null").join(carried, same(key), "left").select("line.*", F.coalesce("last", "carried").alias("action"))
 
 
 def purchase_funnel(event_rows: DataFrame, orders: DataFrame) -> DataFrame:

@@ -238,6 +238,18 @@ def test_last_action_is_carried_over_the_cuts(spark, slot_bits):
     assert {r.order_detail_id: r.action and tuple(r.action) for r in found.collect()} == {i: last(*line) for i, *line in lines}
 
 
+def test_actions_on_items_never_ordered_are_dropped_before_sorting(spark):
+    actions = [(item, uid, 10, 0, item, "look") for item in range(50) for uid in ("5", "", None)]
+    lines = [(0, 1, 5, 20), (1, 1, 5, 5), (2, 2, None, 20), (3, None, 5, 20), (4, 99, 5, 20), (5, 1, 5, None)]
+    found = shopping.last_actions(
+        spark.createDataFrame(lines, "order_detail_id int, sku_id long, user_id long, ms long").withColumn("order_time", F.timestamp_millis("ms")),
+        spark.createDataFrame(actions, "itemid long, uid string, ts long, kafka_partition int, kafka_offset long, evid string"),
+    )
+    assert {r.order_detail_id: r.action and r.action.kafka_offset for r in found.collect()} == {0: 1, 1: None, 2: 2, 3: None, 4: None, 5: None}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Window") < plan.index("Union") < plan.index("Join LeftSemi")
+
+
 def test_funnel_steps_follow_each_other_strictly(spark):
     draw = random.Random(4)
     start = int(DAY.timestamp() * 1000) + 86_390_000  # ten seconds before midnight
