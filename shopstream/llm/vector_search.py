op8_nearest_vectors: bound all scores of a block with one matrix product

Symptom: Comparing queries with stored vectors took most of the query's time, in Python.
Evidence: Over 0.02 GB it took 1221 task seconds a GB, with 949 s of Python CPU. Each block took four matrix products for its bounds. In a trial of the new code with the old 16 cells a component, the bounds still left 583 of 4,096 exact vectors to read for each query.
Fix: The cells of a component are equally wide, so one product and a fixed distance for each query give both bounds. 64 cells, which fit the same byte, left about 21 exact vectors to read in that trial; these are read in growing steps, so that many equal vectors take few steps, and results leave a block as arrays.
Effect: at 0.6 GB of input CPU 152 -> 138 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 453 -> 453 MB; at 6 GB of input CPU 4078 -> 1248 s, shuffle 1.80 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 232 -> 60 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 0.6 GB of input CPU 150 -> 133 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 386 -> 386 MB.

@@ -18,7 +18,8 @@ from pyspark.sql.window import Window
 
 BLOCK_ROWS = 4096
 QUERY_ROWS = 1024
-CELLS = 16
+# The bounds of long vectors add up the widths of many cells; wide cells would leave out few vectors.
+CELLS = 64
 
 
 def _blocks(vectors: DataFrame, scale: float, rows: int) -> DataFrame:
@@ -51,23 +52,25 @@ def _exact(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return a @ b.T
 
 
-def best_in_block(queries: np.ndarray, query_ids: np.ndarray, values: np.ndarray, ids: np.ndarray, k: int) -> Iterator[tuple[int, int, int]]:
-    """``(query id, vector id, score)`` of the ``k`` best of one block for each query, own ids left out."""
-    low, high = values.min(axis=0), values.max(axis=0)
-    width = np.maximum(1, -(-(high - low + 1) // CELLS))
+def best_in_block(queries: np.ndarray, query_ids: np.ndarray, values: np.ndarray, ids: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Query ids, vector ids and scores of the ``k`` best of one block, query by query, own ids left out.
+
+    All cells of a component are equally wide. So both bounds of a score lie at a distance
+    from the product with the cells' lower ends that only depends on the query, and one
+    matrix product gives the bounds of all scores.
+    """
+    low = values.min(axis=0)
+    width = np.maximum(1, -(-(values.max(axis=0) - low + 1) // CELLS))
     cells = ((values - low) // width).astype(np.uint8)
-    floor = low + cells.astype(np.int64) * width
-    ceiling = np.minimum(floor + width - 1, high)
-    positive, negative = np.maximum(queries, 0), np.minimum(queries, 0)
-    least = _exact(positive, floor) + _exact(negative, ceiling)
-    most = _exact(positive, ceiling) + _exact(negative, floor)
+    products = _exact(queries, low + cells.astype(np.int64) * width)
+    below, above = np.minimum(queries, 0) @ (width - 1), np.maximum(queries, 0) @ (width - 1)
     for row, query in enumerate(query_ids.tolist()):
         others = np.flatnonzero(ids != query)
         if not len(others):
             continue
-        bound = most[row, others]
+        bound = products[row, others] + above[row]
         if len(others) > k:
-            reached = np.partition(least[row, others], len(others) - k)[len(others) - k]
+            reached = np.partition(bound, len(others) - k)[len(others) - k] - above[row] + below[row]
             keep = bound >= reached
             others, bound = others[keep], bound[keep]
         order = np.argsort(-bound, kind="stable")
@@ -77,12 +80,12 @@ def best_in_block(queries: np.ndarray, query_ids: np.ndarray, values: np.ndarray
         while read < len(others):
             if read >= k and bound[read] < np.partition(scores, len(scores) - k)[len(scores) - k]:
                 break
-            step = others[read : read + 2 * k]
+            # Ever longer steps, as many equal vectors have to be read to the last.
+            step = others[read : 2 * max(k, read)]
             scores = np.concatenate([scores, values[step] @ queries[row]])
             read += len(step)
         best = np.lexsort((ids[others[:read]], -scores))[:k]
-        for i in best.tolist():
-            yield query, int(ids[others[i]]), int(scores[i])
+        yield np.full(len(best), query), ids[others[best]], scores[best]
 
 
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20, scale: float = 64.0) -> DataFrame:
@@ -108,7 +111,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20, scale: float = 64
                 values, query_values = np.frombuffer(values, "<i8").reshape(len(ids), size), np.frombuffer(query_values, "<i8").reshape(len(query_ids), size)
                 rows = list(zip(*best_in_block(query_values, query_ids, values, ids, k), strict=True))
                 if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in rows], ["query_id", "vec_id", "score"])
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c), pa.int64()) for c in rows], ["query_id", "vec_id", "score"])
 
     pairs = asked.join(stored, ["part", "size"]).select("size", "ids", "values", "query_ids", "query_values")
     found = pairs.mapInArrow(run, "query_id bigint, vec_id bigint, score bigint")
