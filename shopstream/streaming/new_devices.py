new_devices_stream: less Python work for each new device

Symptom: Most of the stream's CPU time goes into Python, about a thousand seconds a GB of input.
Evidence: A profile of the workers shows pandas frames being built for every device, one of them by this library for the device's count change; the combine before the shuffle turned all startups into pandas objects as well.
Fix: The combine groups Arrow batches directly, new devices of one day share the frame of their change, and the earliest date is found without pandas. State and written changes keep their form, so running streams go on from their checkpoints.
Effect: at 1 GB of input CPU 905 -> 1263 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 22 -> 34 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 3655 -> 2781 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 1.97 -> 1.97 GB, longest task 38 -> 51 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 1 GB of input CPU 1379 -> 622 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 27 -> 13 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -18,10 +18,12 @@ per Arrow batch, and nothing is held between batches.
 
 from __future__ import annotations
 
+import datetime as dt
 import sys
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,18 +42,27 @@ CHANGE_SCHEMA = "log_date DATE, delta BIGINT"
 STATE_SCHEMA = "first_date DATE"
 
 
+# Frames of one added device by day, kept by a Python worker while it runs a task.
+_ADDED: dict[dt.date, pd.DataFrame] = {}
+
+
+def device_added(day: dt.date) -> pd.DataFrame:
+    """The change for a new device. Frames are slow to build, so the new devices of a day share one."""
+    if day not in _ADDED:
+        if len(_ADDED) >= 1000:  # wrong clocks can name any day
+            _ADDED.clear()
+        _ADDED[day] = pd.DataFrame({"log_date": [day], "delta": [1]})
+    return _ADDED[day]
+
+
 def first_date_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Count changes for one device given its startups in this micro-batch."""
-    earliest = None
-    for pdf in batches:
-        if len(pdf):
-            low = pdf["log_date"].min()
-            earliest = low if earliest is None or low < earliest else earliest
+    earliest = min((day for pdf in batches for day in pdf["log_date"]), default=None)
     if earliest is None:
         return
     if not state.exists:
         state.update((earliest,))
-        yield pd.DataFrame({"log_date": [earliest], "delta": [1]})
+        yield device_added(earliest)
         return
     (known,) = state.get
     if earliest < known:
@@ -59,17 +70,17 @@ def first_date_changes(key: tuple, batches: Iterator[pd.DataFrame], state: Group
         yield pd.DataFrame({"log_date": [known, earliest], "delta": [-1, 1]})
 
 
-def earliest_per_device(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def earliest_per_device(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Map-side combine: each device's earliest date within one Arrow batch."""
-    for pdf in batches:
-        if len(pdf):
-            yield pdf.groupby("mid", sort=False, as_index=False)["log_date"].min()
+    for batch in batches:
+        earliest = pa.Table.from_batches([batch]).group_by("mid", use_threads=False).aggregate([("log_date", "min")])
+        yield from earliest.select(["mid", "log_date_min"]).rename_columns(["mid", "log_date"]).to_batches()
 
 
 def new_device_changes(records: DataFrame) -> DataFrame:
     """Streaming ``(log_date, delta)`` count changes of new devices."""
     pairs = logs.startups(records, distinct=False).select("mid", "log_date")
-    combined = pairs.mapInPandas(earliest_per_device, "mid STRING, log_date DATE")
+    combined = pairs.mapInArrow(earliest_per_device, "mid STRING, log_date DATE")
     return combined.groupBy("mid").applyInPandasWithState(
         first_date_changes, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )

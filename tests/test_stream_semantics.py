@@ -12,7 +12,9 @@ import glob
 import json
 import os
 import time
+from types import SimpleNamespace
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -176,6 +178,34 @@ def test_new_devices_stream_moves_a_device_to_an_earlier_late_date(spark, scratc
     assert counts == {"2024-01-03": 1, "2024-01-05": 1}
 
 
+def test_new_devices_are_combined_in_arrow_and_share_the_frames_of_a_day():
+    days = [dt.date(2024, 1, d) for d in (5, 3, 4, 3)]
+    batch = pa.RecordBatch.from_arrays([pa.array(["x", "x", "X", " x"]), pa.array(days)], ["mid", "log_date"])
+    combined = [tuple(r.values()) for b in new_devices.earliest_per_device([batch, batch[:0]]) for r in b.to_pylist()]
+    assert sorted(combined) == [(" x", days[1]), ("X", days[2]), ("x", days[1])]
+
+    def changes(dates: list, known: dt.date | None = None) -> list:
+        state = SimpleNamespace(exists=known is not None, get=(known,), update=lambda value: None)
+        return list(new_devices.first_date_changes(("x",), iter([pd.DataFrame({"log_date": d}) for d in dates]), state))
+
+    (first,), (second,) = changes([days[:1], days[1:3]]), changes([[days[1]]])
+    assert first is second and first.values.tolist() == [[days[1], 1]]
+    assert changes([[]]) == changes([days], known=days[1]) == []
+    assert changes([days], known=days[0])[0].values.tolist() == [[days[0], -1], [days[1], 1]]
+
+
+def test_new_devices_count_once_through_late_repeated_and_unusable_records(spark, scratch_dir):
+    landing, run = f"{scratch_dir}/landing", f"{scratch_dir}/run"
+    batches = [[("x", 5, "10:00"), ("x", 5, "10:00"), ("X", 5, "11:00"), ("", 1, "01:00")], [("x", 4, "09:00"), ("y", 6, "09:00")], [("x", 2, "09:00"), ("X", 7, "09:00")]]
+    for i, rows in enumerate(batches):
+        _land(landing, i, rows)
+        # Started anew for every file, it goes on where it stopped.
+        records = stream_folder(spark, landing, "log_records")
+        run_until_drained(new_devices.start_new_devices(records, f"{run}/changes", f"{run}/checkpoint"))
+    counts = {r["log_date"].day: r["new_devices"] for r in new_devices.read_new_devices(spark, f"{run}/changes").collect()}
+    assert counts == {2: 1, 5: 1, 6: 1}
+
+
 def test_closed_days_are_compacted_without_changing_rows(spark, scratch_dir):
     landing, run = f"{scratch_dir}/landing", f"{scratch_dir}/run"
     batches = [
